@@ -1,0 +1,16 @@
+-- Purchases: lines per (customer, product, category, sale number) after the
+-- job's joins, delivery exclusion and null-key drop.
+WITH lines AS (SELECT DISTINCT * FROM sale_details),
+joined AS (
+  SELECT s.sale_number AS OrderID, c.customerID AS CustomerID, d.quantity AS QtyOrdered,
+         d.item_id AS ProductID, l.lookup_value AS CategoryID, i.description_1 AS ProductDesc
+  FROM lines d
+  JOIN sales_master s ON s.id = d.sales_master_id
+  JOIN contacts_master c ON c.id = s.customer_id
+  JOIN inventory_master i ON i.id = d.inventory_id
+  LEFT JOIN lookup_master l ON l.id = i.category_code_id AND l.lookup_key = 'category_code')
+SELECT CustomerID, ProductID, CategoryID, OrderID, CAST(count(*) AS BIGINT) AS Quantity
+FROM joined
+WHERE CategoryID IS DISTINCT FROM 'DELIVERY'
+  AND CustomerID IS NOT NULL AND ProductID IS NOT NULL AND CategoryID IS NOT NULL AND OrderID IS NOT NULL
+GROUP BY CustomerID, ProductID, CategoryID, OrderID

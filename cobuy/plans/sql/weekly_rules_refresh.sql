@@ -1,0 +1,35 @@
+-- Ranked pair rules of the weekly refresh, written as a brute-force
+-- self-join of baskets (the run time is the fixed default run time).
+WITH lines AS (SELECT DISTINCT * FROM sale_details),
+joined AS (
+  SELECT s.sale_number AS OrderID, c.customerID AS CustomerID,
+         d.item_id AS ProductID, l.lookup_value AS CategoryID
+  FROM lines d
+  JOIN sales_master s ON s.id = d.sales_master_id
+  JOIN contacts_master c ON c.id = s.customer_id
+  JOIN inventory_master i ON i.id = d.inventory_id
+  LEFT JOIN lookup_master l ON l.id = i.category_code_id AND l.lookup_key = 'category_code'),
+purchases AS (
+  SELECT CustomerID, ProductID, CategoryID, OrderID, count(*) AS Quantity FROM joined
+  WHERE CategoryID IS DISTINCT FROM 'DELIVERY'
+    AND CustomerID IS NOT NULL AND ProductID IS NOT NULL AND CategoryID IS NOT NULL AND OrderID IS NOT NULL
+  GROUP BY CustomerID, ProductID, CategoryID, OrderID),
+bought AS (SELECT DISTINCT CustomerID, ProductID FROM purchases),
+popularity AS (SELECT ProductID, sum(Quantity) AS Quantity FROM purchases GROUP BY ProductID),
+seeds AS (SELECT ProductID FROM popularity WHERE Quantity > 1),
+pairs AS (
+  SELECT x.ProductID AS a, y.ProductID AS b, count(*) AS n_both
+  FROM bought x JOIN bought y ON y.CustomerID = x.CustomerID AND x.ProductID < y.ProductID
+  WHERE x.ProductID IN (SELECT ProductID FROM seeds) OR y.ProductID IN (SELECT ProductID FROM seeds)
+  GROUP BY 1, 2),
+candidates AS (
+  SELECT a AS if_bought, b AS then_also, n_both FROM pairs
+  UNION ALL SELECT b, a, n_both FROM pairs),
+buyers AS (SELECT ProductID, count(*) AS n FROM bought GROUP BY ProductID),
+scored AS (
+  SELECT if_bought, then_also, n_both, n, CAST(n_both AS DOUBLE) / n AS confidence
+  FROM candidates JOIN buyers ON ProductID = if_bought)
+SELECT CAST(row_number() OVER (ORDER BY confidence DESC, if_bought, then_also) AS BIGINT) AS id,
+       if_bought, then_also,
+       '2026-01-05 00:00:00' AS created_at, '2026-01-05 00:00:00' AS updated_at
+FROM scored WHERE n_both * 5 > n * 2
