@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cobuy.functions.fractions import ratio_above
 from cobuy.functions.sets import premise_text
 from cobuy.functions.text import percent_text, utc_text
+from cobuy.operators import approx as A
 from cobuy.operators import baskets as B
 from cobuy.operators import itemsets as I
 from cobuy.operators import prepare as P
@@ -403,3 +404,70 @@ def support_threshold_sweep(spark: SparkSession, source_dir: str, levels=SUPPORT
                     F.coalesce("n_seeds", F.lit(0)).cast("bigint").alias("n_seeds"),
                     F.coalesce("n_pairs", F.lit(0)).cast("bigint").alias("n_pairs"),
                     F.coalesce("n_rules", F.lit(0)).cast("bigint").alias("n_rules")))
+
+
+# -- approximate ------------------------------------------------------------------
+def approx_product_buyers(spark: SparkSession, source_dir: str, lg_entries: int = 14) -> DataFrame:
+    """ProductID, buyers_estimate from theta sketches (exact below 2**lg_entries buyers)."""
+    return A.approx_product_buyers(P.purchases(read_sources(spark, source_dir)), lg_entries=lg_entries)
+
+
+def approx_basket_size_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """q, n_items for q in 0.5, 0.9, 0.99 and 1.0 (the maximum)."""
+    return A.basket_size_quantiles(B.basket_items(P.purchases(read_sources(spark, source_dir))))
+
+
+def sampled_rule_confidence(spark: SparkSession, source_dir: str, fraction: float = 0.25,
+                            seed: int = 17) -> DataFrame:
+    """premise, conclusion, confidence, correct, incorrect estimated on a sample of customers.
+
+    Baskets are sampled whole by a hash of the customer id; seeds,
+    popularity and confidences are all computed within the sample.
+    """
+    purchases_df = P.purchases(read_sources(spark, source_dir))
+    sample = purchases_df.where(A.in_sample(F.col("CustomerID"), fraction, seed))
+    return mine_purchases(sample, DEFAULTS).scored.select("premise", "conclusion", "confidence", "correct",
+                                                          "incorrect")
+
+
+def approx_top_pairs(spark: SparkSession, source_dir: str, n: int = 20, pair_budget: int = 2_000_000,
+                     candidates_per_result: int = 5) -> DataFrame:
+    """rank, a, b, buyers_estimate of the most co-bought pairs, without counting every pair.
+
+    Candidate pairs come from a sample of baskets sized to ``pair_budget``
+    basket pairs; the best ``n * candidates_per_result`` candidates are
+    rescored over all baskets with theta-sketch intersections.
+    """
+    purchases_df = P.purchases(read_sources(spark, source_dir))
+    items = B.basket_items(purchases_df)
+    fraction = A.sample_fraction_for(items, pair_budget)
+    candidates = top_n(A.sampled_pairs(items, fraction), n * candidates_per_result,
+                       (F.desc("sample_buyers"), F.asc("a"), F.asc("b")))
+    scored = A.sketch_pair_buyers(candidates.select("a", "b"), A.product_buyer_sketches(purchases_df))
+    return top_n(scored, n, (F.desc("buyers_estimate"), F.asc("a"), F.asc("b"))).select(
+        "rank", "a", "b", "buyers_estimate")
+
+
+def approx_rule_confidence_sketch(spark: SparkSession, source_dir: str, pair_budget: int = 2_000_000) -> DataFrame:
+    """premise, conclusion, confidence_estimate, buyers_estimate of candidate pair rules.
+
+    Candidates are the seeded pairs found in a sample of baskets; the
+    confidence of each direction is the theta-sketch estimate of the pair's
+    buyers over all baskets divided by the premise's estimated buyers.
+    """
+    purchases_df = P.purchases(read_sources(spark, source_dir))
+    items = B.basket_items(purchases_df)
+    stats = I.flag_seeds(B.product_stats(items))
+    fraction = A.sample_fraction_for(items, pair_budget)
+    sketches = A.product_buyer_sketches(purchases_df)
+    pairs = A.sketch_pair_buyers(A.sampled_pairs(items, fraction, stats).select("a", "b"), sketches)
+    premise = sketches.select(F.col("ProductID").alias("premise_item"),
+                              F.theta_sketch_estimate("sketch").cast("double").alias("_n"))
+    both = pairs.select(F.explode(F.array(
+        F.struct(F.col("a").alias("p"), F.col("b").alias("c")),
+        F.struct(F.col("b").alias("p"), F.col("a").alias("c")))).alias("_r"), "buyers_estimate")
+    return (both.select(F.col("_r.p").alias("premise_item"), F.col("_r.c").alias("conclusion"), "buyers_estimate")
+            .join(premise, "premise_item")
+            .select(F.array("premise_item").alias("premise"), "conclusion",
+                    F.least(F.lit(1.0), F.try_divide("buyers_estimate", "_n")).alias("confidence_estimate"),
+                    "buyers_estimate"))
