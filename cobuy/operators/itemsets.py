@@ -53,6 +53,32 @@ def _salt_buckets(work: Column, pairs_per_task: int) -> Column:
     return F.greatest(F.lit(1), F.ceil(work / F.lit(float(pairs_per_task)))).cast("int")
 
 
+MIN_PAIRS_PER_TASK = 100_000
+MAX_PAIRS_PER_TASK = 20_000_000
+
+
+def pair_work(items: DataFrame, key: str = "CustomerID", pairs_per_task: int | None = None) -> tuple[int, int]:
+    """``(pairs per task, number of partitions)`` for generating the pairs of ``items``.
+
+    The total number of basket pairs comes from one small aggregate over
+    basket sizes.  Without an explicit budget, each task gets the total
+    spread over twice the cluster's cores, kept between 100 thousand and
+    20 million pairs.  The partition count is fixed from the pair total,
+    not from input bytes: the input of pair generation is small while its
+    output is quadratic, so size-based coalescing would put all of it in a
+    few tasks.
+    """
+    n = F.col("_n").cast("double")
+    total = (items.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+             .agg(F.sum(n * (n - 1) / 2).alias("_p")).first()["_p"]) or 0
+    cores = items.sparkSession.sparkContext.defaultParallelism
+    budget = pairs_per_task
+    if budget is None:
+        budget = int(min(MAX_PAIRS_PER_TASK, max(MIN_PAIRS_PER_TASK, total / (2 * cores))))
+    partitions = int(max(cores, min(200_000, -(-total // budget))))
+    return budget, partitions
+
+
 def _large_baskets(items: DataFrame, key: str, pairs_per_task: int) -> DataFrame:
     """Baskets whose pair count exceeds one task's budget, with their bucket count.
 
@@ -67,7 +93,7 @@ def _large_baskets(items: DataFrame, key: str, pairs_per_task: int) -> DataFrame
 
 
 def pair_rows(items: DataFrame, seeds: DataFrame, key: str = "CustomerID", item: str = "ProductID",
-              pairs_per_task: int = 4_000_000) -> DataFrame:
+              pairs_per_task: int | None = None) -> DataFrame:
     """Every (basket, a, b) with a < b held together where a or b is a seed.
 
     ``items``: distinct (key, item, held) rows.  ``seeds``: (item, is_seed)
@@ -75,14 +101,17 @@ def pair_rows(items: DataFrame, seeds: DataFrame, key: str = "CustomerID", item:
     Each pair of a basket appears exactly once.
     """
     flagged = items.select(key, item, "held").join(seeds.select(item, "is_seed"), item, "inner")
-    large = _large_baskets(items, key, pairs_per_task)
+    budget, partitions = pair_work(items, key, pairs_per_task)
+    large = _large_baskets(items, key, budget)
     rows = (flagged.join(large, key, "left")
             .withColumn("_buckets", F.coalesce(F.col("_buckets"), F.lit(1))))
     left = (rows.where(F.col("is_seed") == 1)
             .select(key, F.col(item).alias("_x"), "held",
-                    F.pmod(F.xxhash64(item), F.col("_buckets")).cast("int").alias("_salt")))
-    right = rows.select(key, F.col(item).alias("_y"), F.col("is_seed").alias("_y_seed"),
-                        F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)).alias("_salt"))
+                    F.pmod(F.xxhash64(item), F.col("_buckets")).cast("int").alias("_salt"))
+            .repartition(partitions, key, "_salt"))
+    right = (rows.select(key, F.col(item).alias("_y"), F.col("is_seed").alias("_y_seed"),
+                         F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)).alias("_salt"))
+             .repartition(partitions, key, "_salt"))
     joined = left.join(right, [key, "_salt"], "inner").where(
         (F.col("_x") != F.col("_y")) & ((F.col("_y_seed") == 0) | (F.col("_x") < F.col("_y"))))
     return joined.select(
@@ -94,7 +123,7 @@ def pair_rows(items: DataFrame, seeds: DataFrame, key: str = "CustomerID", item:
 
 
 def pair_itemsets(items: DataFrame, seeds: DataFrame, min_support: int = 1, key: str = "CustomerID",
-                  item: str = "ProductID", pairs_per_task: int = 4_000_000) -> DataFrame:
+                  item: str = "ProductID", pairs_per_task: int | None = None) -> DataFrame:
     """Mined pairs: a < b, ``weight`` (extension weight), ``buyers``, ``holdout_buyers``.
 
     The extension step adds, per basket, one unit for each seed of the pair,
@@ -110,6 +139,26 @@ def pair_itemsets(items: DataFrame, seeds: DataFrame, min_support: int = 1, key:
             .select("a", "b", "weight", "buyers", "holdout_buyers"))
 
 
+def coded_pair_itemsets(items: DataFrame, stats: DataFrame, min_support: int = 1, key: str = "CustomerID",
+                        item: str = "ProductID", pairs_per_task: int | None = None) -> DataFrame:
+    """``pair_itemsets`` run on integer product codes.
+
+    ``stats`` carries a unique ``_code`` per product.  Pair rows are built,
+    shuffled and aggregated on two longs instead of two strings; only the
+    aggregated pairs are translated back to product ids.  The code table
+    has one row per product, so it is bounded by the catalogue.
+    """
+    codes = stats.select(item, "_code")
+    coded_items = items.join(codes, item, "inner").select(key, F.col("_code").alias(item), "held")
+    coded_seeds = stats.select(F.col("_code").alias(item), "is_seed")
+    pairs = pair_itemsets(coded_items, coded_seeds, min_support, key, item, pairs_per_task)
+    names = codes.select(F.col("_code").alias("_c"), F.col(item).alias("_name"))
+    named = (pairs.join(names.withColumnRenamed("_c", "a").withColumnRenamed("_name", "_a"), "a")
+             .join(names.withColumnRenamed("_c", "b").withColumnRenamed("_name", "_b"), "b"))
+    return named.select(F.least("_a", "_b").alias("a"), F.greatest("_a", "_b").alias("b"), "weight", "buyers",
+                        "holdout_buyers")
+
+
 def seed_holders(items: DataFrame, seeds: DataFrame, key: str = "CustomerID", item: str = "ProductID") -> DataFrame:
     """Level-1 holders: (key, itemset=[seed], held) for each seed in each basket."""
     return (items.select(key, item, "held").join(seeds.where(F.col("is_seed") == 1).select(item), item, "inner")
@@ -126,19 +175,22 @@ def _large_holders(holders: DataFrame, items: DataFrame, key: str, pairs_per_tas
 
 
 def extend_itemsets(holders: DataFrame, items: DataFrame, min_support: int = 1, key: str = "CustomerID",
-                    item: str = "ProductID", pairs_per_task: int = 4_000_000) -> tuple[DataFrame, DataFrame]:
+                    item: str = "ProductID", pairs_per_task: int | None = None) -> tuple[DataFrame, DataFrame]:
     """One extension step.
 
     ``holders``: (key, itemset, held), the level-k sets inside each basket.
     Returns ``(itemsets, next_holders)``: the kept level-(k+1) sets with k,
     weight, buyers and holdout_buyers, and their (key, itemset, held) rows.
     """
-    large = _large_holders(holders, items, key, pairs_per_task)
+    budget, partitions = pair_work(items, key, pairs_per_task)
+    large = _large_holders(holders, items, key, budget)
     h = (holders.join(large, key, "left").withColumn("_buckets", F.coalesce(F.col("_buckets"), F.lit(1)))
-         .withColumn("_salt", F.pmod(F.xxhash64("itemset"), F.col("_buckets")).cast("int")))
+         .withColumn("_salt", F.pmod(F.xxhash64("itemset"), F.col("_buckets")).cast("int"))
+         .repartition(partitions, key, "_salt"))
     x = (items.select(key, item).join(large, key, "left")
          .withColumn("_buckets", F.coalesce(F.col("_buckets"), F.lit(1)))
-         .select(key, F.col(item).alias("_x"), F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)).alias("_salt")))
+         .select(key, F.col(item).alias("_x"), F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)).alias("_salt"))
+         .repartition(partitions, key, "_salt"))
     grown = (h.join(x, [key, "_salt"], "inner")
              .where(~F.array_contains(F.col("itemset"), F.col("_x")))
              .select(key, add_item(F.col("itemset"), F.col("_x")).alias("itemset"), "held"))
@@ -156,7 +208,7 @@ def extend_itemsets(holders: DataFrame, items: DataFrame, min_support: int = 1,
 
 
 def frequent_itemsets(items: DataFrame, seeds: DataFrame, min_support: int = 1, max_len: int = 2,
-                      key: str = "CustomerID", item: str = "ProductID", pairs_per_task: int = 4_000_000,
+                      key: str = "CustomerID", item: str = "ProductID", pairs_per_task: int | None = None,
                       checkpoint: bool = True) -> DataFrame:
     """Itemsets of 2 to ``max_len`` items grown level by level from the seeds.
 

@@ -97,6 +97,12 @@ def count_purchases(lines: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("Quantity")))
 
 
+def purchase_lines(src: Sources, params: RuleParams = RuleParams(), product_column: str = "item_id") -> DataFrame:
+    """Sale lines that count as purchases: delivery excluded, rows with a null key dropped."""
+    lines = exclude_categories(sales_lines(src, params.lookup_key, product_column), params.excluded_categories)
+    return lines.na.drop(subset=list(PURCHASE_KEYS))
+
+
 def purchases(src: Sources, params: RuleParams = RuleParams(), product_column: str = "item_id") -> DataFrame:
     """Sale lines -> delivery exclusion -> purchases."""
     lines = sales_lines(src, params.lookup_key, product_column)

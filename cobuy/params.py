@@ -21,7 +21,8 @@ class RuleParams:
       holdout baskets (compared as integers).
     * ``seed_top_n``: when set, only the n most popular products can seed.
     * ``pairs_per_task``: target number of pairs one task emits for one
-      customer; larger baskets are split over several tasks.
+      basket; larger baskets are split over several tasks.  None adapts it
+      to the run (total pairs over twice the cores, at least 100,000).
     """
 
     lookup_key: str = "category_code"
@@ -31,12 +32,12 @@ class RuleParams:
     min_confidence: Decimal = field(default=Decimal("0.4"))
     holdout_excluded: tuple[int, int] = (0, 199)
     seed_top_n: int | None = None
-    pairs_per_task: int = 4_000_000
+    pairs_per_task: int | None = None
 
     def __post_init__(self):
         object.__setattr__(self, "min_confidence", Decimal(str(self.min_confidence)))
         object.__setattr__(self, "excluded_categories", tuple(self.excluded_categories))
         if self.max_len < 2:
             raise ValueError("max_len must be at least 2")
-        if self.pairs_per_task < 1:
+        if self.pairs_per_task is not None and self.pairs_per_task < 1:
             raise ValueError("pairs_per_task must be positive")

@@ -9,7 +9,7 @@ basket once; longer itemsets use the general level-by-level extension.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -58,9 +58,10 @@ def mine_purchases(purchases: DataFrame, params: RuleParams = RuleParams(), key:
                    item: str = "ProductID", holdout: bool = True) -> Mined:
     """Mine rules from a purchases table keyed by basket ``key`` and product ``item``."""
     items = materialise(B.basket_items(purchases, key, item, params.holdout_excluded if holdout else None))
-    stats = materialise(I.flag_seeds(B.product_stats(items, item), params.min_support, params.seed_top_n, item))
+    stats = materialise(I.flag_seeds(B.product_stats(items, item), params.min_support, params.seed_top_n, item)
+                        .withColumn("_code", F.monotonically_increasing_id()))
     if params.max_len == 2:
-        pairs = I.pair_itemsets(items, stats, params.min_support, key, item, params.pairs_per_task)
+        pairs = I.coded_pair_itemsets(items, stats, params.min_support, key, item, params.pairs_per_task)
         itemsets = I.pairs_as_itemsets(pairs)
         counts = R.rule_counts_from_pairs(pairs, stats, item)
     else:
@@ -74,8 +75,16 @@ def mine_purchases(purchases: DataFrame, params: RuleParams = RuleParams(), key:
 
 
 def mine(src: Sources, params: RuleParams = RuleParams(), product_column: str = "item_id") -> Mined:
-    """The weekly job's mining over the five source tables."""
-    return mine_purchases(P.purchases(src, params, product_column), params)
+    """The weekly job's mining over the five source tables.
+
+    Basket items are counted straight from the purchase lines (each line
+    weighs 1, as it does in purchases), which saves the four-key purchases
+    aggregate; ``Mined.purchases`` is still the purchases table.
+    """
+    lines = P.purchase_lines(src, params, product_column).select(
+        "CustomerID", "ProductID", F.lit(1).cast("bigint").alias("Quantity"))
+    mined = mine_purchases(lines, params)
+    return replace(mined, purchases=P.purchases(src, params, product_column))
 
 
 def ranked_rules(kept: DataFrame) -> DataFrame:
