@@ -368,6 +368,15 @@ SELECT coalesce(r.if_bought, o.if_bought) AS if_bought, coalesce(r.then_also, o.
        r.id AS new_id, o.old_id
 FROM ranked r FULL OUTER JOIN old o ON o.if_bought = r.if_bought AND o.then_also = r.then_also"""
 
+RULE_DRIFT = "WITH" + _mining() + """,
+now_rules AS (SELECT if_bought, then_also, confidence FROM kept)
+SELECT coalesce(n.if_bought, b.if_bought) AS if_bought, coalesce(n.then_also, b.then_also) AS then_also,
+       n.confidence, b.confidence AS previous_confidence, n.confidence - b.confidence AS change,
+       CASE WHEN b.confidence IS NULL THEN 'new' WHEN n.confidence IS NULL THEN 'gone' ELSE 'both' END AS status
+FROM now_rules n FULL OUTER JOIN (""" + "SELECT if_bought, then_also, confidence FROM (WITH" + _mining(
+    where="WHERE created_at <= TIMESTAMPTZ '2025-12-29 00:00:00+00'") + """
+SELECT * FROM kept)) b ON b.if_bought = n.if_bought AND b.then_also = n.then_also"""
+
 SALE_DETAILS_INGEST = """
 SELECT DISTINCT d.* FROM sale_details d
 WHERE d.sales_master_id IS NOT NULL AND d.inventory_id IS NOT NULL AND d.item_id IS NOT NULL
@@ -435,4 +444,5 @@ BY_QUERY = {
     "rules_csv_export": WEEKLY_RULES_REFRESH,
     "purchases_csv_snapshot": PURCHASES,
     "sale_details_ingest": SALE_DETAILS_INGEST,
+    "rule_drift": RULE_DRIFT,
 }

@@ -188,6 +188,12 @@ def rules_with_holdout_scores(spark: SparkSession, source_dir: str) -> DataFrame
         "id", "if_bought", "then_also", "confidence", "holdout_confidence")
 
 
+def rule_texts(kept: DataFrame) -> DataFrame:
+    """Kept rules with their published text columns if_bought and then_also."""
+    return kept.select(premise_text(F.col("premise")).alias("if_bought"),
+                       F.col("conclusion").cast("string").alias("then_also"), "*")
+
+
 def formatted_rules(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """if_bought, then_also, created_at, updated_at of every kept rule (one run time)."""
     stamp = F.lit(utc_text(run_ts or DEFAULT_RUN_TS))

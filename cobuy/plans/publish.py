@@ -195,3 +195,23 @@ def sale_details_ingest(spark: SparkSession, source_dir: str, clean_path: str |
                                  clean_path or fresh_dir(spark, "sale-lines-clean"),
                                  quarantine_path or fresh_dir(spark, "sale-lines-quarantine"))
     return clean
+
+
+def rule_drift(spark: SparkSession, source_dir: str, cutoff: datetime = PREVIOUS_RUN_CUTOFF) -> DataFrame:
+    """if_bought, then_also, confidence, previous_confidence, change, status per rule kept in either run.
+
+    Compares this run's kept rules with those a run at ``cutoff`` kept
+    (lines recorded after the cut-off left out), so a weekly job can flag
+    rules whose confidence moved most.  status: 'new', 'gone' or 'both';
+    change is null unless the rule was kept in both runs.
+    """
+    src = read_sources(spark, source_dir)
+    now = jobs.rule_texts(mine(src).kept).select("if_bought", "then_also", "confidence")
+    lines = src.sale_details.where(F.col("created_at") <= F.lit(cutoff))
+    before = jobs.rule_texts(mine(src.with_details(lines)).kept).select(
+        "if_bought", "then_also", F.col("confidence").alias("previous_confidence"))
+    both = now.join(before, ["if_bought", "then_also"], "full_outer")
+    status = (F.when(F.col("previous_confidence").isNull(), F.lit("new"))
+              .when(F.col("confidence").isNull(), F.lit("gone")).otherwise(F.lit("both")))
+    return both.select("if_bought", "then_also", "confidence", "previous_confidence",
+                       (F.col("confidence") - F.col("previous_confidence")).alias("change"), status.alias("status"))
