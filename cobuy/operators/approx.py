@@ -80,7 +80,7 @@ def sketch_pair_buyers(pairs: DataFrame, sketches: DataFrame, item: str = "Produ
 
 
 def sampled_pairs(items: DataFrame, fraction: float, seeds: DataFrame | None = None, seed: int = 17,
-                  key: str = "CustomerID", item: str = "ProductID", pairs_per_task: int = 4_000_000) -> DataFrame:
+                  key: str = "CustomerID", item: str = "ProductID", pairs_per_task: int | None = None) -> DataFrame:
     """(a, b, sample_buyers) for pairs held together in sampled baskets.
 
     With ``seeds`` (item, is_seed) only pairs with a seed are kept; without,

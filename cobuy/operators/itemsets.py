@@ -240,3 +240,66 @@ def pairs_as_itemsets(pairs: DataFrame) -> DataFrame:
     """The pair table in the general itemset layout (k, itemset, weight, buyers, holdout_buyers)."""
     return pairs.select(F.lit(2).alias("k"), F.array("a", "b").alias("itemset"), "weight", "buyers",
                         "holdout_buyers")
+
+
+def dense_itemsets_to_3(items: DataFrame, stats: DataFrame, key: str = "CustomerID", item: str = "ProductID",
+                        pairs_per_task: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Pairs and triples at ``min_support <= 1``, each basket set generated once.
+
+    At that support every set a basket holds that contains a seed is kept,
+    and a set of j items reaches weight ``buyers * (j - [exactly one
+    seed])``: the extension step reaches it once from each (j-1)-subset
+    that contains a seed.  So pairs and triples are enumerated once per
+    basket in ascending code order (a < b < c) on integer codes, counted,
+    and weighted by that rule, which gives the extension step's weights
+    without its repeated emissions.
+
+    ``stats`` carries ``_code`` and ``is_seed`` per product.  Returns
+    ``(itemsets, pair_buyers, triple_codes)``: the kept itemsets (k,
+    itemset, weight, buyers, holdout_buyers), buyers of every held pair
+    by codes (a, b, buyers, holdout_buyers) and the kept triples by codes.
+    """
+    codes = stats.select(F.col("_code").alias("_c"), F.col(item).alias("_name"), F.col("is_seed").alias("_s"))
+    coded = items.join(stats.select(item, "_code"), item, "inner").select(key, F.col("_code").alias(item), "held")
+    every = stats.select(F.col("_code").alias(item), F.lit(1).alias("is_seed"))
+    rows = pair_rows(coded, every, key, item, pairs_per_task).select(key, "a", "b", "held")
+    pair_buyers = rows.groupBy("a", "b").agg(F.count(F.lit(1)).alias("buyers"),
+                                             F.sum("held").cast("bigint").alias("holdout_buyers"))
+
+    n = F.col("_n").cast("double")
+    sizes = coded.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = sizes.agg(F.sum(n * (n - 1) * (n - 2) / 6).alias("_t")).first()["_t"] or 0
+    cores = items.sparkSession.sparkContext.defaultParallelism
+    budget = pairs_per_task or int(min(MAX_PAIRS_PER_TASK, max(MIN_PAIRS_PER_TASK, total / (2 * cores))))
+    partitions = int(max(cores, min(200_000, -(-total // budget))))
+    large = (sizes.where(n * (n - 1) * (n - 2) / 6 > F.lit(float(budget)))
+             .select(key, F.least(F.col("_n").cast("int") * F.col("_n").cast("int"),
+                                  _salt_buckets(n * (n - 1) * (n - 2) / 6, budget)).alias("_buckets")))
+    left = (rows.join(large, key, "left").withColumn("_buckets", F.coalesce(F.col("_buckets"), F.lit(1)))
+            .withColumn("_salt", F.pmod(F.xxhash64("a", "b"), F.col("_buckets")).cast("int"))
+            .repartition(partitions, key, "_salt"))
+    right = (coded.join(large, key, "left").withColumn("_buckets", F.coalesce(F.col("_buckets"), F.lit(1)))
+             .select(key, F.col(item).alias("c"), F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)).alias("_salt"))
+             .repartition(partitions, key, "_salt"))
+    triples = (left.join(right, [key, "_salt"], "inner").where(F.col("c") > F.col("b"))
+               .groupBy("a", "b", "c").agg(F.count(F.lit(1)).alias("buyers"),
+                                           F.sum("held").cast("bigint").alias("holdout_buyers")))
+
+    def named(df, cols):
+        for c in cols:
+            df = df.join(codes.withColumnRenamed("_c", c).withColumnRenamed("_name", f"_{c}_name")
+                         .withColumnRenamed("_s", f"_{c}_seed"), c, "inner")
+        return df
+
+    pairs = named(pair_buyers, ["a", "b"]).withColumn("_seeds", F.col("_a_seed") + F.col("_b_seed"))
+    pairs = pairs.where(F.col("_seeds") >= 1).select(
+        F.lit(2).alias("k"), F.array_sort(F.array("_a_name", "_b_name")).alias("itemset"),
+        (F.col("buyers") * F.col("_seeds")).alias("weight"), "buyers", "holdout_buyers")
+    kept3 = named(triples, ["a", "b", "c"]).withColumn(
+        "_seeds", F.col("_a_seed") + F.col("_b_seed") + F.col("_c_seed")).where(F.col("_seeds") >= 1)
+    weight3 = F.col("buyers") * (F.lit(3) - (F.col("_seeds") == 1).cast("int"))
+    itemsets = pairs.unionByName(kept3.select(
+        F.lit(3).alias("k"), F.array_sort(F.array("_a_name", "_b_name", "_c_name")).alias("itemset"),
+        weight3.alias("weight"), "buyers", "holdout_buyers"))
+    triple_codes = kept3.select("a", "b", "c", "_a_name", "_b_name", "_c_name", "buyers", "holdout_buyers")
+    return itemsets, pair_buyers, triple_codes

@@ -120,3 +120,27 @@ def with_lift_support(rules: DataFrame, stats: DataFrame, n_baskets: int, item:
             .withColumn("support", F.try_divide(F.col("correct").cast("double"), n))
             .withColumn("lift", F.try_divide(F.col("confidence"), F.try_divide(F.col("_c").cast("double"), n)))
             .drop("_c"))
+
+
+def dense_triple_rule_counts(triples: DataFrame, pair_buyers: DataFrame) -> DataFrame:
+    """Counts of the three rules of every kept triple, premise buyers from the held-pair counts.
+
+    ``triples``: a < b < c codes with names and buyers; ``pair_buyers``:
+    buyers of every held pair by codes.  A triple's two-item premise is held
+    by every basket holding the triple, so its count is always present.
+    """
+    rules = triples.select(F.explode(F.array(
+        F.struct(F.col("b").alias("p1"), F.col("c").alias("p2"), F.array("_b_name", "_c_name").alias("premise"),
+                 F.col("_a_name").alias("conclusion")),
+        F.struct(F.col("a").alias("p1"), F.col("c").alias("p2"), F.array("_a_name", "_c_name").alias("premise"),
+                 F.col("_b_name").alias("conclusion")),
+        F.struct(F.col("a").alias("p1"), F.col("b").alias("p2"), F.array("_a_name", "_b_name").alias("premise"),
+                 F.col("_c_name").alias("conclusion")))).alias("_r"), "buyers", "holdout_buyers")
+    premise = pair_buyers.select(F.col("a").alias("p1"), F.col("b").alias("p2"), F.col("buyers").alias("_p"),
+                                 F.col("holdout_buyers").alias("_hp"))
+    counted = rules.select("_r.*", "buyers", "holdout_buyers").join(premise, ["p1", "p2"], "inner")
+    return counted.select(
+        F.array_sort("premise").alias("premise"), "conclusion",
+        F.col("buyers").alias("correct"), (F.col("_p") - F.col("buyers")).alias("incorrect"),
+        F.col("holdout_buyers").alias("holdout_correct"),
+        (F.col("_hp") - F.col("holdout_buyers")).alias("holdout_incorrect"))

@@ -128,13 +128,8 @@ def itemsets_min_support_5(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def frequent_itemsets_to_3(spark: SparkSession, source_dir: str, max_len: int = 3, min_support: int = 1) -> DataFrame:
     """k, itemset, weight, buyers for mined itemsets of 2 to ``max_len`` items."""
-    src = read_sources(spark, source_dir)
-    params = RuleParams(max_len=max_len, min_support=min_support)
-    items = B.basket_items(P.purchases(src, params))
-    stats = I.flag_seeds(B.product_stats(items), params.min_support)
-    return (I.frequent_itemsets(items, stats, params.min_support, params.max_len,
-                                pairs_per_task=params.pairs_per_task)
-            .select(F.col("k").cast("int").alias("k"), "itemset", "weight", "buyers"))
+    m = _mined(spark, source_dir, RuleParams(max_len=max_len, min_support=min_support))
+    return m.itemsets.select(F.col("k").cast("int").alias("k"), "itemset", "weight", "buyers")
 
 
 def itemset_holders(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -64,6 +64,11 @@ def mine_purchases(purchases: DataFrame, params: RuleParams = RuleParams(), key:
         pairs = I.coded_pair_itemsets(items, stats, params.min_support, key, item, params.pairs_per_task)
         itemsets = I.pairs_as_itemsets(pairs)
         counts = R.rule_counts_from_pairs(pairs, stats, item)
+    elif params.max_len == 3 and params.min_support <= 1:
+        pairs = None
+        itemsets, pair_buyers, triples = I.dense_itemsets_to_3(items, stats, key, item, params.pairs_per_task)
+        two = R.rule_counts(itemsets.where(F.col("k") == 2), items, stats, key, item)
+        counts = two.unionByName(R.dense_triple_rule_counts(triples, pair_buyers))
     else:
         pairs = None
         itemsets = I.frequent_itemsets(items, stats, params.min_support, params.max_len, key, item,

@@ -109,3 +109,21 @@ def test_correct_plus_incorrect_is_premise_buyers(spark):
     for r in m.scored.collect():
         assert r.correct + r.incorrect == buyers[r.premise[0]]
         assert r.correct >= 1
+
+
+@settings(max_examples=8, deadline=None, derandomize=True, phases=FAST)
+@given(lines=lines_strategy, min_support=st.sampled_from([1, 2]))
+def test_general_extension_matches_model(spark, lines, min_support):
+    baskets, popularity = model_inputs(lines)
+    items = B.basket_items(purchases_df(spark, lines))
+    stats = I.flag_seeds(B.product_stats(items), min_support)
+    got = {frozenset(r.itemset): (r.weight, r.buyers)
+           for r in I.frequent_itemsets(items, stats, min_support, 3, pairs_per_task=1).collect()}
+    assert got == mine_model(baskets, popularity, min_support, 3)[0]
+
+
+def test_triples_with_higher_support_match_model(spark):
+    lines = [(c, p, (c + i) % 3) for c in range(150, 190) for i, p in enumerate(PRODUCTS) if (c * (i + 2)) % 5 < 3]
+    baskets, popularity = model_inputs(lines)
+    m = mine_purchases(purchases_df(spark, lines), RuleParams(max_len=3, min_support=3))
+    assert_same(m, mine_model(baskets, popularity, 3, 3))
