@@ -11,9 +11,11 @@ contact, the line's stock row and the stock row's category:
   contact's customer number and the order is the sale number.
 
 Scale notes: the sale lines are the only large input.  Sale headers and
-contacts are joined first (both keyed by id), so the lines are shuffled once
-on ``sales_master_id``; the stock rows and code list are bounded by the
-catalogue and are broadcast when their runtime size allows it (AQE).
+contacts are joined first (both keyed by id).  The lines are hash
+partitioned once on ``sales_master_id``: copies of a line share it, so the
+de-duplication and the join with the sales both use that one shuffle.  The
+stock rows and code list are bounded by the catalogue and are broadcast
+when their runtime size allows it (AQE).
 """
 
 from __future__ import annotations
@@ -70,7 +72,8 @@ def sales_lines(src: Sources, lookup_key: str = "category_code", product_column:
         F.col("id").alias("_stock_id"), F.col("category").alias("CategoryID"),
         F.col("description_1").alias("ProductDesc"))
     needed = list(dict.fromkeys(["sales_master_id", "inventory_id", "quantity", product_column]))
-    lines = distinct_lines(src.sale_details, needed).select(
+    keyed = src.sale_details.where(F.col("sales_master_id").isNotNull()).repartition("sales_master_id")
+    lines = distinct_lines(keyed, needed).select(
         "sales_master_id", "inventory_id", F.col("quantity").alias("QtyOrdered"),
         F.col(product_column).alias("ProductID"))
     joined = (lines.join(orders, lines["sales_master_id"] == orders["_sale_id"], "inner")

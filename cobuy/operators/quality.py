@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cobuy.operators.prepare import distinct_lines, item_categories
+from cobuy.operators.prepare import distinct_lines
 from cobuy.sources.tables import Sources
 
 

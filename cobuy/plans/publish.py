@@ -48,9 +48,10 @@ def _target(spark: SparkSession, target: str | None, purpose: str) -> FolderTabl
 def publish_replace(spark: SparkSession, rules: DataFrame, target: str) -> DataFrame:
     """Replace ``target`` (schema included) with ``rules`` in one load; returns the table read back."""
     table = FolderTable(spark, target)
+    expected = rules.count()
     table.replace(rules)
     published = table.read()
-    check_published(published)
+    check_published(published, expected)
     return published
 
 
@@ -123,9 +124,10 @@ def truncate_reload_rules(spark: SparkSession, source_dir: str, target: str,
     """Empty ``target`` keeping its definition, then load this run's formatted rules."""
     rules = jobs.ranked_published_rules(spark, source_dir, run_ts)
     table = FolderTable(spark, target)
+    expected = rules.count()
     table.truncate_reload(rules)
     published = table.read()
-    check_published(published)
+    check_published(published, expected)
     return published
 
 
