@@ -25,7 +25,7 @@ from cobuy.operators import recommend as S
 from cobuy.operators import rules as R
 from cobuy.operators.ranking import top_n
 from cobuy.params import RuleParams
-from cobuy.plans.mining import mine, mine_purchases, published_rules, ranked_rules
+from cobuy.plans.mining import materialise, mine, mine_purchases, published_rules, ranked_rules
 from cobuy.sources.tables import read_sources
 
 #: Run time used when a caller gives none: the weekly run that follows the
@@ -376,14 +376,17 @@ def support_threshold_sweep(spark: SparkSession, source_dir: str, levels=SUPPORT
     per level from its buyers and its members' popularity.
     """
     levels = sorted(levels)
-    items = B.basket_items(P.purchases(read_sources(spark, source_dir)))
-    stats = B.product_stats(items)
-    base = I.flag_seeds(stats, levels[0])
-    rows = (I.pair_rows(items, base).groupBy("a", "b").agg(F.count(F.lit(1)).alias("buyers")))
-    pop = stats.select("ProductID", "Quantity", "buyers")
-    pairs = (rows.join(pop.select(F.col("ProductID").alias("a"), F.col("Quantity").alias("_qa"),
+    items = materialise(B.basket_items(P.purchases(read_sources(spark, source_dir))))
+    stats = materialise(B.product_stats(items).withColumn("_code", F.monotonically_increasing_id()))
+    coded = items.join(stats.select("ProductID", "_code"), "ProductID").select(
+        "CustomerID", F.col("_code").alias("ProductID"), "held")
+    base = stats.select(F.col("_code").alias("ProductID"),
+                        (F.col("Quantity") > levels[0]).cast("int").alias("is_seed"))
+    rows = I.pair_rows(coded, base).groupBy("a", "b").agg(F.count(F.lit(1)).alias("buyers"))
+    pop = stats.select("_code", "Quantity", "buyers")
+    pairs = (rows.join(pop.select(F.col("_code").alias("a"), F.col("Quantity").alias("_qa"),
                                   F.col("buyers").alias("_ba")), "a")
-             .join(pop.select(F.col("ProductID").alias("b"), F.col("Quantity").alias("_qb"),
+             .join(pop.select(F.col("_code").alias("b"), F.col("Quantity").alias("_qb"),
                               F.col("buyers").alias("_bb")), "b"))
     per_level = []
     for s in levels:
