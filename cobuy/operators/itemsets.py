@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cobuy.functions.sets import add_item
+from cobuy.session import materialise
 
 
 def flag_seeds(stats: DataFrame, min_support: int = 1, top_n: int | None = None,
@@ -223,8 +224,8 @@ def frequent_itemsets(items: DataFrame, seeds: DataFrame, min_support: int = 1,
         itemsets, holders = extend_itemsets(holders, items, min_support, key, item, pairs_per_task)
         if k < max_len:
             if checkpoint:
-                itemsets = itemsets.checkpoint(eager=True)
-                holders = holders.checkpoint(eager=True)
+                itemsets = materialise(itemsets)
+                holders = materialise(holders)
             levels.append(itemsets)
             if itemsets.isEmpty():
                 break

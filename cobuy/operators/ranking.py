@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cobuy.session import _checkpoint_setting
+from cobuy.session import checkpoint_dir
 
 
 
@@ -29,7 +29,7 @@ def number_rows(df: DataFrame, order: tuple[Column, ...], id_col: str = "id") ->
     Uses the distributed method above when the session has a checkpoint
     folder; without one, falls back to a single ordered window.
     """
-    if not _checkpoint_setting(df.sparkSession):
+    if checkpoint_dir(df.sparkSession) is None:
         return df.withColumn(id_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
     positioned = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(

@@ -25,7 +25,8 @@ from cobuy.operators import recommend as S
 from cobuy.operators import rules as R
 from cobuy.operators.ranking import top_n
 from cobuy.params import RuleParams
-from cobuy.plans.mining import materialise, mine, mine_purchases, published_rules, ranked_rules
+from cobuy.plans.mining import mine, mine_purchases, published_rules, ranked_rules
+from cobuy.session import materialise
 from cobuy.sources.tables import read_sources
 
 #: Run time used when a caller gives none: the weekly run that follows the

@@ -23,7 +23,7 @@ from cobuy.operators import prepare as P
 from cobuy.operators import rules as R
 from cobuy.operators.ranking import number_rows, rule_order
 from cobuy.params import RuleParams
-from cobuy.session import _checkpoint_setting
+from cobuy.session import materialise
 from cobuy.sources.tables import Sources
 
 PUBLISHED_COLUMNS = ("id", "if_bought", "then_also", "created_at", "updated_at")
@@ -42,18 +42,6 @@ class Mined:
     pairs: DataFrame | None = None
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the session's checkpoint folder and read it from there.
-
-    Used for stages read by several later steps: it avoids recomputing
-    them, keeps query plans short and survives executor loss.  Without a
-    checkpoint folder the DataFrame is returned as it is.
-    """
-    if not _checkpoint_setting(df.sparkSession):
-        return df
-    return df.checkpoint(eager=True)
-
-
 def mine_purchases(purchases: DataFrame, params: RuleParams = RuleParams(), key: str = "CustomerID",
                    item: str = "ProductID", holdout: bool = True) -> Mined:
     """Mine rules from a purchases table keyed by basket ``key`` and product ``item``."""

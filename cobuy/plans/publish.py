@@ -19,7 +19,7 @@ from cobuy.params import RuleParams
 from cobuy.plans import jobs
 from cobuy.plans.mining import mine, published_rules
 from cobuy.schemas import APPEND_RULES, PUBLISHED_RULES, PURCHASES
-from cobuy.session import fresh_dir
+from cobuy.session import fresh_dir, materialise
 from cobuy.sinks.folder import FolderTable
 from cobuy.sources import csv as csv_io
 from cobuy.sources.tables import read_published_rules, read_sources
@@ -148,7 +148,7 @@ def upsert_rules(spark: SparkSession, source_dir: str, target: str, run_ts: date
     merged = (new.join(first_seen, ["if_bought", "then_also"], "left")
               .select("id", "if_bought", "then_also", F.coalesce("_first", stamp).alias("created_at"),
                       stamp.alias("updated_at")))
-    return publish_replace(spark, merged.checkpoint(eager=True), target)
+    return publish_replace(spark, materialise(merged), target)
 
 
 def published_rules_readback(spark: SparkSession, source_dir: str) -> DataFrame:

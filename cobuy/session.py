@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the jobs rely on.  Times are formatted in UTC and AQE re-plans
 #: joins and partition counts from runtime sizes.
@@ -33,23 +33,44 @@ def local_session(app_name: str = "cobuy", cores: int = 8, shuffle_partitions: i
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("WARN")
-    if checkpoint_dir and not _checkpoint_setting(spark):
+    if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
 
-def _checkpoint_setting(spark: SparkSession) -> str | None:
-    conf = spark.sparkContext.getConf()
-    value = conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    try:
-        value = spark.conf.get("spark.checkpoint.dir")
-    except Exception:
-        value = None
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The session's shared checkpoint folder, or None when the session names none.
+
+    ``spark.checkpoint.dir`` is read from the session; when only the SQL
+    configuration carries it, it is applied to the SparkContext so that
+    ``DataFrame.checkpoint`` can use it.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    value = sc.getConf().get("spark.checkpoint.dir", None)
+    if not value:
+        try:
+            value = spark.conf.get("spark.checkpoint.dir")
+        except Exception:
+            value = None
     if value:
-        return value
-    return spark.sparkContext.getCheckpointDir()
+        sc.setCheckpointDir(value)
+    return value or None
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and continue from the written copy.
+
+    Used for stages that several later steps read: it avoids recomputing
+    them, keeps plans short and survives the loss of executors.  Without a
+    checkpoint folder the DataFrame is returned unchanged (and recomputed
+    where it is reused).
+    """
+    if checkpoint_dir(df.sparkSession) is None:
+        return df
+    return df.checkpoint(eager=True)
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -58,7 +79,7 @@ def shared_dir(spark: SparkSession) -> str:
     Raises if the session names none: a machine-local temporary folder is
     not safe on a cluster, so the caller must configure one.
     """
-    value = _checkpoint_setting(spark)
+    value = checkpoint_dir(spark)
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for this session")
     return value.rstrip("/")
@@ -67,7 +88,7 @@ def shared_dir(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Where jobs put outputs the caller did not place: the shared checkpoint folder,
     else the session's warehouse folder."""
-    value = _checkpoint_setting(spark)
+    value = checkpoint_dir(spark)
     if value:
         return value.rstrip("/")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")

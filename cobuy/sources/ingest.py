@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobuy.schemas import SALE_DETAILS
-from cobuy.session import _checkpoint_setting
+from cobuy.session import materialise
 
 
 def read_sale_lines(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
@@ -44,8 +44,7 @@ def ingest_sale_lines(lines: DataFrame, sales: DataFrame, inventory: DataFrame,
     recompute the joins.
     """
     checked = validate_lines(lines, sales, inventory)
-    if _checkpoint_setting(lines.sparkSession):
-        checked = checked.checkpoint(eager=True)
+    checked = materialise(checked)
     checked.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(clean_path)
     checked.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
     spark = lines.sparkSession
