@@ -383,6 +383,8 @@ WHERE d.sales_master_id IS NOT NULL AND d.inventory_id IS NOT NULL AND d.item_id
   AND EXISTS (SELECT 1 FROM sales_master s WHERE s.id = d.sales_master_id)
   AND EXISTS (SELECT 1 FROM inventory_master i WHERE i.id = d.inventory_id)"""
 
+DISTINCT_SALE_LINES = "SELECT DISTINCT * FROM sale_details"
+
 #: Query name -> statement.  Publishing queries return the published table
 #: as read back, which must equal the table their job computes.
 BY_QUERY = {
@@ -445,4 +447,9 @@ BY_QUERY = {
     "purchases_csv_snapshot": PURCHASES,
     "sale_details_ingest": SALE_DETAILS_INGEST,
     "rule_drift": RULE_DRIFT,
+    "stream_sale_lines_dedup": DISTINCT_SALE_LINES,
+    "stream_product_popularity": PRODUCT_POPULARITY,
+    "stream_customer_baskets": CUSTOMER_BASKETS,
+    "stream_pair_buyers": PAIR_ITEMSETS,
+    "stream_kept_rules": KEPT_RULES,
 }
