@@ -6,8 +6,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-#: Settings the jobs rely on.  Times are formatted in UTC and AQE re-plans
-#: joins and partition counts from runtime sizes.
+#: Settings the jobs rely on.  Times are formatted in UTC, AQE re-plans
+#: joins and partition counts from runtime sizes, and streaming state is kept
+#: in RocksDB on local disk rather than on the JVM heap.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -15,6 +16,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
