@@ -14,8 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cobuy.session import checkpoint_dir
-
+from cobuy.session import materialise
 
 
 def rule_order() -> tuple[Column, ...]:
@@ -24,14 +23,8 @@ def rule_order() -> tuple[Column, ...]:
 
 
 def number_rows(df: DataFrame, order: tuple[Column, ...], id_col: str = "id") -> DataFrame:
-    """``df`` with ``id_col`` = 1, 2, 3 ... in ``order`` (which must be a total order).
-
-    Uses the distributed method above when the session has a checkpoint
-    folder; without one, falls back to a single ordered window.
-    """
-    if checkpoint_dir(df.sparkSession) is None:
-        return df.withColumn(id_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
+    """``df`` with ``id_col`` = 1, 2, 3 ... in ``order`` (which must be a total order)."""
+    ordered = materialise(df.repartitionByRange(*order).sortWithinPartitions(*order))
     positioned = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id())
     counts = positioned.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

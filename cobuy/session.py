@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,62 +42,38 @@ def local_session(app_name: str = "cobuy", cores: int = 8, shuffle_partitions: i
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The session's shared checkpoint folder, or None when the session names none.
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that the driver and all executors share, for checkpoints and staging.
 
-    ``spark.checkpoint.dir`` is read from the session; when only the SQL
-    configuration carries it, it is applied to the SparkContext so that
-    ``DataFrame.checkpoint`` can use it.
+    ``spark.checkpoint.dir`` names it, on the SparkContext or in the SQL
+    configuration.  A session in local mode that names none gets a new
+    temporary folder, since driver and executors are one process there.  On a
+    cluster a machine-local folder would lose data, so the session must name one.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    value = sc.getConf().get("spark.checkpoint.dir", None)
-    if not value:
-        try:
-            value = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            value = None
-    if value:
-        sc.setCheckpointDir(value)
-    return value or None
+    folder = sc.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    folder = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="cobuy-")
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def materialise(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the checkpoint folder and continue from the written copy.
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
 
     Used for stages that several later steps read: it avoids recomputing
-    them, keeps plans short and survives the loss of executors.  Without a
-    checkpoint folder the DataFrame is returned unchanged (and recomputed
-    where it is reused).
+    them, fixes values that depend on row positions, keeps plans short and
+    survives the loss of executors.
     """
-    if checkpoint_dir(df.sparkSession) is None:
-        return df
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and staging (``spark.checkpoint.dir``).
-
-    Raises if the session names none: a machine-local temporary folder is
-    not safe on a cluster, so the caller must configure one.
-    """
-    value = checkpoint_dir(spark)
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for this session")
-    return value.rstrip("/")
-
-
-def output_root(spark: SparkSession) -> str:
-    """Where jobs put outputs the caller did not place: the shared checkpoint folder,
-    else the session's warehouse folder."""
-    value = checkpoint_dir(spark)
-    if value:
-        return value.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-
-
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder name under ``output_root`` (not created yet)."""
-    return f"{output_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A new, unique folder name under the shared folder (not created yet)."""
+    return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
