@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cobuy.llm.corpus import read_table
 from cobuy.llm.tokens import encoder, share_tokenizer, tokenizer_file
+from cobuy.llm.words import chunks
 from cobuy.session import materialise
 
 PIECE_SCHEMA = ("doc_id {id}, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -81,7 +82,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 2048, end
         last: dict[int, list[tuple]] = {}  # pieces of windows that are still open
         for batch in batches:
             done = []
-            for doc, ids in zip(batch["doc_id"], encoder(definition.value).encode(batch["_text"])):
+            encoded = (ids for texts in chunks(batch["_text"]) for ids in encoder(definition.value).encode(texts))
+            for doc, ids in zip(batch["doc_id"], encoded):
                 ids += end
                 total = len(ids) // 4
                 for start in range(0, total, window):

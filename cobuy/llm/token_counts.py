@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cobuy.llm.corpus import read_table
 from cobuy.llm.tokens import encoder, share_tokenizer, tokenizer_file
+from cobuy.llm.words import chunks
 from cobuy.session import fresh_dir
 
 CACHE_SCHEMA = "content binary, n_tokens long, tokenizer string"
@@ -49,8 +50,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str, id_col: s
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids = encoder(definition.value).encode(batch["_text"])
-            yield pd.DataFrame({"content": batch["content"], "n_tokens": [len(i) // 4 for i in ids]})
+            counts = [len(ids) // 4 for texts in chunks(batch["_text"]) for ids in encoder(definition.value).encode(texts)]
+            yield pd.DataFrame({"content": batch["content"], "n_tokens": counts})
 
     known = _stored_counts(spark, cache_dir, version)
     # One document stands for all copies of its text.  Only ids and digests are grouped, never texts.

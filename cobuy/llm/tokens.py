@@ -11,14 +11,20 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Sequence
+import struct
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
+import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-#: Words a worker remembers before it starts afresh; bounds its memory to some 150 MB.
-MEMO_WORDS = 1_000_000
+#: Words a worker learns before it lets go of those it has not met since it last did; some 100 MB in each half.
+MEMO_WORDS = 400_000
+#: New words that are encoded as one text.
+LINE_WORDS = 64
+#: Tokenizers that split texts into words keep these apart from letters.
+PUNCTUATION = "!#$%&*,.:;?|"
 _SPACE_RUN = re.compile(r"\s\s")
 
 
@@ -42,26 +48,60 @@ class Encoder:
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._memo: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+        self._tails: dict[str, bytes] = {}
 
     def _library(self, texts: list[str]) -> list[bytes]:
-        return [b"".join(i.to_bytes(4, "little") for i in e.ids)
-                for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
-        texts = [t if isinstance(t, str) else "" for t in texts]
-        whole = [i for i, t in enumerate(texts) if _SPACE_RUN.search(t)]
-        words = [[] if i in set(whole) else t.split(" ") for i, t in enumerate(texts)] if whole else [
-            t.split(" ") for t in texts]
-        memo = self._memo
-        if len(memo) > MEMO_WORDS:
-            memo.clear()
-        new = list(set().union(*(w[1:] for w in words)).difference(memo))
-        memo.update(zip(new, self._library([" " + w for w in new])))
-        firsts = self._library([w[0] if w else "" for w in words])
-        found = [first + b"".join(map(memo.__getitem__, w[1:])) for first, w in zip(firsts, words)]
-        for i, ids in zip(whole, self._library([texts[i] for i in whole])):
-            found[i] = ids
-        return found
+        return [struct.pack(f"<{len(ids)}I", *ids) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+                for ids in [e.ids]]
+
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of words that have letters only, each with a space before it; many are encoded in one text."""
+        lines = ["".join(" " + w for w in words[i:i + LINE_WORDS]) for i in range(0, len(words), LINE_WORDS)]
+        for line in self._tokenizer.encode_batch(lines, add_special_tokens=False):
+            ids = np.array(line.ids, "<u4").tobytes()
+            ends = (4 * np.flatnonzero(np.diff(line.word_ids, append=-1)) + 4).tolist()
+            yield from (ids[a:b] for a, b in zip([0, *ends], ends))
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember new words.  Punctuation or a line break after a word starts a new token, so it is looked up apart."""
+        memo, known, tails = self._memo, self._older.get, self._tails
+        ends, plain, other, lines = [], set(), [], set()
+        for word in words:
+            ids = known(word)
+            if ids is not None:
+                memo[word] = ids
+            elif word.isalpha():
+                plain.add(word)
+            elif (base := word.rstrip(PUNCTUATION)).isalpha():
+                ends.append((word, base))
+                if base not in memo:
+                    plain.add(base)
+            elif "\n" in word and (base := word[:word.index("\n")]) in memo:
+                ends.append((word, base))
+                if word[len(base):] not in tails:
+                    lines.add(word[len(base):])
+            else:
+                other.append(word)
+        plain, lines = list(plain), list(lines)
+        tails.update(zip(lines, self._library(lines)))
+        memo.update(zip(plain, self._encode_words(plain)))
+        memo.update(zip(other, self._library([" " + word for word in other])))
+        for word, base in ends:
+            tail = word[len(base):]
+            if tail not in tails:
+                tails[tail] = self._library([tail])[0]
+            memo[word] = memo[base] + tails[tail]
+
+    def encode(self, texts: Sequence[str]) -> list[bytes]:
+        """The ids of each text; a megabyte of text at a time keeps the lists of words short."""
+        if len(self._memo) > MEMO_WORDS:
+            self._older, self._memo, self._tails = self._memo, {}, {}
+        words = [[t] if _SPACE_RUN.search(t) else t.split(" ") for t in texts]
+        rest = [w[1:] for w in words]
+        self._learn(set().union(*rest).difference(self._memo))
+        found = self._memo.__getitem__
+        return [first + b"".join(map(found, r)) for first, r in zip(self._library([w[0] for w in words]), rest)]
 
 
 @lru_cache(maxsize=2)
