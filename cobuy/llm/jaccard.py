@@ -176,10 +176,9 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
 
     def fingerprints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(len(s), set_id(s), part_keys(s, percent)) for texts in chunks(batch["_text"])
-                    for s in shingle_sets(split_words(texts), len(texts), words)]
-            out = pd.DataFrame(rows, columns=["n_shingles", "_set", "_keys"])
-            yield out.astype({"_set": "Int64"}).assign(_id=batch["_id"].values)
+            sets = [s for texts in chunks(batch["_text"]) for s in shingle_sets(split_words(texts), len(texts), words)]
+            yield pd.DataFrame({"n_shingles": [len(s) for s in sets], "_set": pd.array([set_id(s) for s in sets], "Int64"),
+                                "_keys": [part_keys(s, percent) for s in sets], "_id": batch["_id"]})
 
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     prints = materialise(rows.mapInPandas(fingerprints, f"n_shingles long, _set long, _keys array<long>, _id {id_type}"))

@@ -45,8 +45,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str, id_col: s
     definition = share_tokenizer(spark, tokenizer_path)
     version = hashlib.sha256(definition.value.encode()).hexdigest()[:32]
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col), text.alias("_text"), F.unhex(F.md5(text)).alias("content"))
-    digested = rows.select(id_col, F.octet_length("_text").cast("long").alias("n_bytes"), "content")
+    rows = docs.select(F.col(id_col), text.alias("_text"), F.unhex(F.md5(text)).alias("content"),
+                       F.xxhash64(id_col).alias("_row"))
+    digested = rows.select(id_col, F.octet_length("_text").cast("long").alias("n_bytes"), "content", "_row")
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -55,9 +56,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str, id_col: s
 
     known = _stored_counts(spark, cache_dir, version)
     # One document stands for all copies of its text.  Only ids and digests are grouped, never texts.
-    misses = (digested.join(known, "content", "left_anti")
-              .groupBy(F.col("content").alias("_miss")).agg(F.min(id_col).alias("_first")))
-    chosen = rows.join(misses, F.col(id_col).eqNullSafe(F.col("_first")) & (F.col("content") == F.col("_miss")))
+    misses = digested.join(known, "content", "left_anti").groupBy("content").agg(F.min("_row").alias("_row"))
+    # Repeated rows of the chosen document become one; the join has already brought them together.
+    chosen = rows.join(misses, ["content", "_row"]).groupBy("content", "_row").agg(F.first("_text").alias("_text"))
     (chosen.select("content", "_text").mapInPandas(encode, "content binary, n_tokens long")
      .withColumn("tokenizer", F.lit(version)).write.mode("append").parquet(cache_dir))
     counts = _stored_counts(spark, cache_dir, version)
