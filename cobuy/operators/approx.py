@@ -6,12 +6,11 @@
   built with partial aggregation, so no (customer, product) shuffle is
   needed.
 * Basket-size quantiles come from Spark's percentile sketch.
-* Rule confidences and top pairs are estimated from a *sample of
-  customers*: a customer is in the sample when a hash of the id falls
-  below the sampling fraction, so each basket is kept or dropped whole.
-  Pair work shrinks by the fraction.  Pair buyer counts of the candidates
-  are then estimated over **all** baskets by intersecting the two
-  products' theta sketches.
+* Rule confidences and top pairs are estimated from a sample of each
+  product's buyers that has the same size for every product, so nothing is
+  left out because the data are large.  The buyers of the best pairs are then
+  estimated over **all** baskets by intersecting theta sketches.
+* A sample of customers keeps or drops each basket whole, by a hash of the id.
 """
 
 from __future__ import annotations
@@ -20,9 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobuy.operators import baskets as B
-from cobuy.operators import itemsets as I
+from cobuy.session import materialise
 
 HASH_RANGE = 1 << 62
+#: Products of a basket that one part of it may hold.
+BASKET_PART = 1000
 
 
 def product_buyer_sketches(purchases: DataFrame, key: str = "CustomerID", item: str = "ProductID",
@@ -60,15 +61,6 @@ def in_sample(column, fraction: float, seed: int = 17):
     return bucket < F.lit(int(fraction * HASH_RANGE))
 
 
-def sample_fraction_for(items: DataFrame, pair_budget: int, key: str = "CustomerID") -> float:
-    """Sampling fraction that keeps the expected number of basket pairs near ``pair_budget``."""
-    total = (B.basket_sizes(items, key)
-             .agg(F.sum(F.col("n_items").cast("double") * (F.col("n_items") - 1) / 2).alias("p")).first()["p"])
-    if not total:
-        return 1.0
-    return min(1.0, pair_budget / total)
-
-
 def sketch_pair_buyers(pairs: DataFrame, sketches: DataFrame, item: str = "ProductID") -> DataFrame:
     """Adds ``buyers_estimate`` to (a, b) rows: theta intersection of the two products' buyers."""
     sa = sketches.select(F.col(item).alias("a"), F.col("sketch").alias("_sa"))
@@ -79,14 +71,27 @@ def sketch_pair_buyers(pairs: DataFrame, sketches: DataFrame, item: str = "Produ
             .drop("_sa", "_sb"))
 
 
-def sampled_pairs(items: DataFrame, fraction: float, seeds: DataFrame | None = None, seed: int = 17,
-                  key: str = "CustomerID", item: str = "ProductID", pairs_per_task: int | None = None) -> DataFrame:
-    """(a, b, sample_buyers) for pairs held together in sampled baskets.
+def sampled_confidences(items: DataFrame, buyers_per_premise: int, key: str = "CustomerID",
+                        item: str = "ProductID") -> DataFrame:
+    """(premise_item, conclusion, confidence_estimate, buyers_estimate) from a sample of each premise's buyers.
 
-    With ``seeds`` (item, is_seed) only pairs with a seed are kept; without,
-    every pair counts.
+    A product keeps the buyers whose hash lies below ``buyers_per_premise``
+    over its number of buyers, so about that many remain however large the data
+    grow, and products with fewer buyers are exact.  A confidence c has a
+    standard error of sqrt(c (1 - c) / buyers_per_premise) or less.
     """
-    sampled = items.where(in_sample(F.col(key), fraction, seed))
-    flags = seeds if seeds is not None else B.product_stats(items, item).select(item, F.lit(1).alias("is_seed"))
-    return (I.pair_rows(sampled, flags, key, item, pairs_per_task)
-            .groupBy("a", "b").agg(F.count(F.lit(1)).alias("sample_buyers")))
+    buyers = items.groupBy(F.col(item).alias("premise_item")).agg(F.count("*").alias("_buyers"))
+    place = F.pmod(F.xxhash64(key), F.lit(HASH_RANGE)) / float(HASH_RANGE)
+    held = materialise(items.select(key, F.col(item).alias("premise_item")).join(buyers, "premise_item")
+                       .where(place * F.col("_buyers") <= buyers_per_premise).select(key, "premise_item"))
+    sampled = held.groupBy("premise_item").agg(F.count("*").alias("_sampled"))
+    # Large baskets are split by premise; their items are repeated for each part.
+    parts = B.basket_sizes(items, key).select(key, F.ceil(F.col("n_items") / BASKET_PART).cast("int").alias("_parts"))
+    left = held.join(parts, key).withColumn("_part", F.pmod(F.xxhash64("premise_item"), "_parts").cast("int"))
+    right = items.join(parts, key).select(
+        key, F.col(item).alias("conclusion"), F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part"))
+    return (left.join(right, [key, "_part"]).where(F.col("premise_item") != F.col("conclusion"))
+            .groupBy("premise_item", "conclusion").agg(F.count("*").alias("_both"))
+            .join(sampled, "premise_item").join(buyers, "premise_item")
+            .select("premise_item", "conclusion", (F.col("_both") / F.col("_sampled")).alias("confidence_estimate"),
+                    (F.col("_both") * F.col("_buyers") / F.col("_sampled")).alias("buyers_estimate")))

@@ -435,44 +435,36 @@ def sampled_rule_confidence(spark: SparkSession, source_dir: str, fraction: floa
                                                           "incorrect")
 
 
-def approx_top_pairs(spark: SparkSession, source_dir: str, n: int = 20, pair_budget: int = 2_000_000,
+def approx_top_pairs(spark: SparkSession, source_dir: str, n: int = 20, buyers_per_premise: int = 1024,
                      candidates_per_result: int = 5) -> DataFrame:
     """rank, a, b, buyers_estimate of the most co-bought pairs, without counting every pair.
 
-    Candidate pairs come from a sample of baskets sized to ``pair_budget``
-    basket pairs; the best ``n * candidates_per_result`` candidates are
-    rescored over all baskets with theta-sketch intersections.
+    A sample of each product's buyers ranks the pairs; the best
+    ``n * candidates_per_result`` are rescored over all baskets with
+    theta-sketch intersections.
     """
     purchases_df = P.purchases(read_sources(spark, source_dir))
-    items = B.basket_items(purchases_df)
-    fraction = A.sample_fraction_for(items, pair_budget)
-    candidates = top_n(A.sampled_pairs(items, fraction), n * candidates_per_result,
-                       (F.desc("sample_buyers"), F.asc("a"), F.asc("b")))
+    rules = A.sampled_confidences(B.basket_items(purchases_df), buyers_per_premise)
+    pairs = (rules.groupBy(F.least("premise_item", "conclusion").alias("a"), F.greatest("premise_item", "conclusion").alias("b"))
+             .agg(F.avg("buyers_estimate").alias("_sampled")))
+    candidates = top_n(pairs, n * candidates_per_result, (F.desc("_sampled"), F.asc("a"), F.asc("b")))
     scored = A.sketch_pair_buyers(candidates.select("a", "b"), A.product_buyer_sketches(purchases_df))
     return top_n(scored, n, (F.desc("buyers_estimate"), F.asc("a"), F.asc("b"))).select(
         "rank", "a", "b", "buyers_estimate")
 
 
-def approx_rule_confidence_sketch(spark: SparkSession, source_dir: str, pair_budget: int = 2_000_000) -> DataFrame:
+def approx_rule_confidence_sketch(spark: SparkSession, source_dir: str, buyers_per_premise: int = 1024) -> DataFrame:
     """premise, conclusion, confidence_estimate, buyers_estimate of candidate pair rules.
 
-    Candidates are the seeded pairs found in a sample of baskets; the
-    confidence of each direction is the theta-sketch estimate of the pair's
-    buyers over all baskets divided by the premise's estimated buyers.
+    Each premise is represented by about ``buyers_per_premise`` of its buyers.
+    Only rules that none of these follows are missing, which is unlikely above a
+    confidence of 10 / ``buyers_per_premise``.
     """
-    purchases_df = P.purchases(read_sources(spark, source_dir))
-    items = B.basket_items(purchases_df)
-    stats = I.flag_seeds(B.product_stats(items))
-    fraction = A.sample_fraction_for(items, pair_budget)
-    sketches = A.product_buyer_sketches(purchases_df)
-    pairs = A.sketch_pair_buyers(A.sampled_pairs(items, fraction, stats).select("a", "b"), sketches)
-    premise = sketches.select(F.col("ProductID").alias("premise_item"),
-                              F.theta_sketch_estimate("sketch").cast("double").alias("_n"))
-    both = pairs.select(F.explode(F.array(
-        F.struct(F.col("a").alias("p"), F.col("b").alias("c")),
-        F.struct(F.col("b").alias("p"), F.col("a").alias("c")))).alias("_r"), "buyers_estimate")
-    return (both.select(F.col("_r.p").alias("premise_item"), F.col("_r.c").alias("conclusion"), "buyers_estimate")
-            .join(premise, "premise_item")
-            .select(F.array("premise_item").alias("premise"), "conclusion",
-                    F.least(F.lit(1.0), F.try_divide("buyers_estimate", "_n")).alias("confidence_estimate"),
-                    "buyers_estimate"))
+    items = materialise(B.basket_items(P.purchases(read_sources(spark, source_dir))))
+    seeds = materialise(I.flag_seeds(B.product_stats(items)).where("is_seed = 1").select("ProductID"))
+    rules = A.sampled_confidences(items, buyers_per_premise)
+    premise_seeds = seeds.select(F.col("ProductID").alias("premise_item"), F.lit(True).alias("_p"))
+    conclusion_seeds = seeds.select(F.col("ProductID").alias("conclusion"), F.lit(True).alias("_c"))
+    return (rules.join(premise_seeds, "premise_item", "left").join(conclusion_seeds, "conclusion", "left")
+            .where("_p or _c")
+            .select(F.array("premise_item").alias("premise"), "conclusion", "confidence_estimate", "buyers_estimate"))

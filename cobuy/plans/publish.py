@@ -46,13 +46,14 @@ def _target(spark: SparkSession, target: str | None, purpose: str) -> FolderTabl
 
 
 def publish_replace(spark: SparkSession, rules: DataFrame, target: str) -> DataFrame:
-    """Replace ``target`` (schema included) with ``rules`` in one load; returns the table read back."""
+    """Replace ``target`` (schema included) with ``rules`` in one load; returns the table read back.
+
+    The written rows are checked before they become the current table.
+    """
     table = FolderTable(spark, target)
     expected = rules.count()
-    table.replace(rules)
-    published = table.read()
-    check_published(published, expected)
-    return published
+    table.replace(rules, check=lambda written: check_published(written, expected))
+    return table.read()
 
 
 def weekly_rules_refresh(spark: SparkSession, source_dir: str, target: str | None = None,
@@ -125,10 +126,8 @@ def truncate_reload_rules(spark: SparkSession, source_dir: str, target: str,
     rules = jobs.ranked_published_rules(spark, source_dir, run_ts)
     table = FolderTable(spark, target)
     expected = rules.count()
-    table.truncate_reload(rules)
-    published = table.read()
-    check_published(published, expected)
-    return published
+    table.truncate_reload(rules, check=lambda written: check_published(written, expected))
+    return table.read()
 
 
 def upsert_rules(spark: SparkSession, source_dir: str, target: str, run_ts: datetime | None = None) -> DataFrame:
@@ -202,18 +201,24 @@ def sale_details_ingest(spark: SparkSession, source_dir: str, clean_path: str |
 def rule_drift(spark: SparkSession, source_dir: str, cutoff: datetime = PREVIOUS_RUN_CUTOFF) -> DataFrame:
     """if_bought, then_also, confidence, previous_confidence, change, status per rule kept in either run.
 
-    Compares this run's kept rules with those a run at ``cutoff`` kept
-    (lines recorded after the cut-off left out), so a weekly job can flag
-    rules whose confidence moved most.  status: 'new', 'gone' or 'both';
-    change is null unless the rule was kept in both runs.
+    Compares this run with a run at ``cutoff`` (lines recorded after it left out).
+    status tells which run kept the rule: 'new', 'gone' or 'both'.  Both
+    confidences are given wherever they exist, also for the run that did not
+    keep the rule, so a rule that fell just below the threshold shows by how much.
     """
     src = read_sources(spark, source_dir)
-    now = jobs.rule_texts(mine(src).kept).select("if_bought", "then_also", "confidence")
     lines = src.sale_details.where(F.col("created_at") <= F.lit(cutoff))
-    before = jobs.rule_texts(mine(src.with_details(lines)).kept).select(
-        "if_bought", "then_also", F.col("confidence").alias("previous_confidence"))
-    both = now.join(before, ["if_bought", "then_also"], "full_outer")
-    status = (F.when(F.col("previous_confidence").isNull(), F.lit("new"))
-              .when(F.col("confidence").isNull(), F.lit("gone")).otherwise(F.lit("both")))
-    return both.select("if_bought", "then_also", "confidence", "previous_confidence",
-                       (F.col("confidence") - F.col("previous_confidence")).alias("change"), status.alias("status"))
+
+    def scored(sources, confidence: str, kept: str) -> DataFrame:
+        mined = mine(sources)
+        flags = jobs.rule_texts(mined.kept).select("if_bought", "then_also", F.lit(True).alias(kept))
+        return (jobs.rule_texts(mined.scored).select("if_bought", "then_also", F.col("confidence").alias(confidence))
+                .join(flags, ["if_bought", "then_also"], "left"))
+
+    both = scored(src, "confidence", "_now").join(
+        scored(src.with_details(lines), "previous_confidence", "_before"), ["if_bought", "then_also"], "full_outer")
+    status = (F.when(F.col("_before").isNull(), F.lit("new"))
+              .when(F.col("_now").isNull(), F.lit("gone")).otherwise(F.lit("both")))
+    return both.where("_now or _before").select(
+        "if_bought", "then_also", "confidence", "previous_confidence",
+        (F.col("confidence") - F.col("previous_confidence")).alias("change"), status.alias("status"))

@@ -1,44 +1,28 @@
-"""A small, direct model of the mining job, written from its definition.
+"""The mining job's answer by listing every combination of products.
 
-Used by the property tests as the brute-force answer.
+A set of k products is reached from each of its (k-1)-subsets that the level below
+kept, once for every basket that holds the set.  Its weight is therefore its buyers
+times the number of those subsets.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from fractions import Fraction
+from itertools import combinations
 
 
 def mine_model(baskets: dict, popularity: dict, min_support: int = 1, max_len: int = 2,
                min_confidence: Fraction = Fraction(2, 5), top_n: int | None = None):
     """Returns (itemsets: {frozenset: (weight, buyers)}, kept: {(premise tuple, conclusion): Fraction})."""
-    ranked = sorted(popularity.items(), key=lambda kv: (-kv[1], kv[0]))
-    if top_n is not None:
-        ranked = ranked[:top_n]
-    level = {frozenset([p]) for p, q in ranked if q > min_support}
+    products = sorted(set().union(*baskets.values()))
+    buyers = {frozenset(c): sum(set(c) <= basket for basket in baskets.values())
+              for k in range(1, max_len + 1) for c in combinations(products, k)}
+    best = sorted(popularity, key=lambda p: (-popularity[p], p))[:top_n]
+    below = {frozenset([p]) for p in best if popularity[p] > min_support}
     itemsets = {}
-    for _ in range(2, max_len + 1):
-        counts = defaultdict(int)
-        for items in baskets.values():
-            for s in level:
-                if s <= items:
-                    for x in items - s:
-                        counts[s | {x}] += 1
-        kept_level = {s: c for s, c in counts.items() if c >= min_support}
-        if not kept_level:
-            break
-        for s, c in kept_level.items():
-            itemsets[s] = (c, sum(1 for items in baskets.values() if s <= items))
-        level = set(kept_level)
-
-    def holders(s):
-        return sum(1 for items in baskets.values() if s <= items)
-
-    rules = {}
-    for s in itemsets:
-        for c in s:
-            premise = s - {c}
-            confidence = Fraction(holders(s), holders(premise))
-            if confidence > min_confidence:
-                rules[(tuple(sorted(premise)), c)] = confidence
-    return itemsets, rules
+    for k in range(2, max_len + 1):
+        weight = {s: n * sum(s - {x} in below for x in s) for s, n in buyers.items() if len(s) == k}
+        below = {s for s, w in weight.items() if w >= max(min_support, 1)}
+        itemsets |= {s: (weight[s], buyers[s]) for s in below}
+    confidence = {(tuple(sorted(s - {x})), x): Fraction(buyers[s], buyers[s - {x}]) for s in itemsets for x in s}
+    return itemsets, {rule: c for rule, c in confidence.items() if c > min_confidence}

@@ -39,7 +39,7 @@ def test_basket_size_quantiles_rank_error(spark, data_root):
 
 def test_top_pairs_from_a_sample(spark, data_root):
     folder = f"{data_root}/sf0.01"
-    got = jobs.approx_top_pairs(spark, folder, n=10, pair_budget=50_000).collect()
+    got = jobs.approx_top_pairs(spark, folder, n=10, buyers_per_premise=100).collect()
     _, exact = duckdb_rows(folder, f"""WITH bought AS (SELECT DISTINCT CustomerID, ProductID FROM ({BY_QUERY['purchases']}))
                            SELECT x.ProductID, y.ProductID, count(*) AS n FROM bought x JOIN bought y
                            ON x.CustomerID = y.CustomerID AND x.ProductID < y.ProductID GROUP BY 1, 2
@@ -57,3 +57,19 @@ def test_sampled_confidences_are_sample_ratios(spark, data_root):
     assert rows
     for r in rows:
         assert abs(r.confidence - r.correct / (r.correct + r.incorrect)) < 1e-12
+
+
+def test_confidences_from_sampled_buyers(spark, data_root):
+    folder, sampled = f"{data_root}/sf0.01", 200
+    exact = {(r.premise[0], r.conclusion): (r.correct / (r.correct + r.incorrect), r.correct + r.incorrect)
+             for r in jobs.rule_counts(spark, folder).collect()}
+    found = {(r.premise[0], r.conclusion): r.confidence_estimate
+             for r in jobs.approx_rule_confidence_sketch(spark, folder, sampled).collect()}
+    assert set(found) <= set(exact)
+    assert {p for p, _ in found} == {p for p, _ in exact}
+    assert not [rule for rule, (confidence, _) in exact.items() if confidence > 10 / sampled and rule not in found]
+    for rule, (confidence, buyers) in exact.items():
+        if buyers <= sampled:
+            assert abs(found[rule] - confidence) < 1e-12
+        elif rule in found:
+            assert abs(found[rule] - confidence) < 6 * (0.25 / sampled) ** 0.5

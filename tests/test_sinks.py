@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cobuy.plans import publish
 from cobuy.schemas import PUBLISHED_RULES
 from cobuy.sinks.folder import FolderTable
 from cobuy.sources.csv import csv_roundtrip
@@ -47,3 +50,20 @@ def test_csv_roundtrip_keeps_strings_exactly(spark, scratch):
             (7, "NULL"), (8, "a,b")]
     back = csv_roundtrip(spark.createDataFrame(rows, schema), f"{scratch}/csv", schema)
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+
+def test_a_failed_check_write_or_marker_leaves_the_old_table_current(spark, scratch, monkeypatch):
+    rules = lambda ids: spark.createDataFrame([(i, "A", "B", "t", "t") for i in ids], PUBLISHED_RULES)
+    target = f"{scratch}/rules"
+    publish.publish_replace(spark, rules([1, 2]), target)
+    with pytest.raises(publish.PublishCheckFailed):
+        publish.publish_replace(spark, rules([1, 3]), target)
+    broken = rules([1]).withColumn("id", F.raise_error(F.lit("stopped")).cast("bigint"))
+    with pytest.raises(Exception, match="stopped"):
+        FolderTable(spark, target).replace(broken)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(FolderTable, "_mark", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):
+            publish.publish_replace(spark, rules([1, 2, 3]), target)
+    assert FolderTable(spark, target).read().count() == 2
+    assert publish.publish_replace(spark, rules([1, 2, 3]), target).count() == 3
