@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cobuy.llm.corpus import fold, read_table
 from cobuy.llm.linear import descend, sigmoid
 from cobuy.llm.words import NO_LETTER, chunks, split_words
+from cobuy.session import materialise
 
 #: Names of groups of people; a name is swapped for the next one in its list.
 IDENTITY_TERMS = (
@@ -38,6 +39,8 @@ PREFIXES = (4, 5, 6)
 #: Labelled texts that the weights are fitted on, and features that may have a weight.
 SAMPLE_ROWS = 30_000
 MOST_FEATURES = 20_000
+#: Labelled texts whose errors are computed at once, which bounds the memory for a step.
+FIT_ROWS = 2_000
 
 _SWAP = {name: names[(i + 1) % len(names)] for names in IDENTITY_TERMS for i, name in enumerate(names)}
 _NAMES = re.compile(r"\b(" + "|".join(sorted(_SWAP, key=len, reverse=True)) + r")\b", re.IGNORECASE)
@@ -74,8 +77,8 @@ def _informative_features(labelled: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(totals.any(axis=0))
         yield pd.DataFrame({"bucket": seen, "clean": totals[0, seen], "toxic": totals[1, seen]})
 
-    counts = (labelled.mapInPandas(count, "bucket int, clean long, toxic long")
-              .groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
+    counts = materialise(labelled.mapInPandas(count, "bucket int, clean long, toxic long")
+                         .groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
     texts = counts.where(F.col("bucket") == BUCKETS).first()
     if texts is None or not texts.clean or not texts.toxic:
         return np.zeros(0, np.int64)
@@ -87,17 +90,17 @@ def _informative_features(labelled: DataFrame) -> np.ndarray:
     return best.select("bucket").toPandas()["bucket"].to_numpy(np.int64)
 
 
-def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", swap_penalty: float = 10.0,
-                 steps: int = 200) -> np.ndarray:
+def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id",
+                 swap_penalty: float = 10.0, steps: int = 200) -> np.ndarray:
     """Weights of all buckets, with the constant at the end.
 
     Features are chosen from counts over all labelled texts; the weights are fitted on
-    at most SAMPLE_ROWS of them, taken by a hash of the text.  Rows with a null label
+    about SAMPLE_ROWS of them, taken by a hash of the id.  Rows with a null label
     are left out.  If a label is missing, every text gets the same score.
     """
-    rows = labelled.select(F.coalesce(text_col, F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label")
-                           ).where("label in (0, 1)")
-    chosen = _informative_features(rows)
+    rows = labelled.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"),
+                           F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
+    chosen = _informative_features(rows.select("text", "label"))
     weights = np.zeros(BUCKETS + 1)
     if not len(chosen):
         share = rows.agg(F.avg("label")).first()[0]
@@ -108,42 +111,42 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     allowed = np.zeros(BUCKETS, bool)
     allowed[chosen] = True
 
+    def lists(texts: list[str]) -> list[np.ndarray]:
+        """Places in ``chosen`` of each text's features."""
+        doc, bucket = features(texts, allowed)
+        return np.split(np.searchsorted(chosen, bucket).astype(np.int32), np.searchsorted(doc, np.arange(1, len(texts))))
+
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for part in chunks(batch["text"]):
-                swapped = [swap_identities(t) for t in part]
-                lists = []
-                for texts in (part, swapped):
-                    doc, bucket = features(texts, allowed)
-                    lists.append(np.split(bucket, np.searchsorted(doc, np.arange(1, len(texts)))))
-                yield pd.DataFrame({"found": lists[0], "swapped": [
-                    b if s != t else None for t, s, b in zip(part, swapped, lists[1])]})
-
-    def extract_labelled(batches):
-        for batch in batches:
-            found = pd.concat(list(extract([batch])), ignore_index=True)
-            yield found.assign(label=batch["label"].to_numpy())
-
-    sample = rows.orderBy(F.xxhash64("text")).limit(SAMPLE_ROWS) if rows.count() > SAMPLE_ROWS else rows
-    data = sample.mapInPandas(extract_labelled, "found array<int>, swapped array<int>, label int").toPandas()
+            own, lost, gained = [], [], []
+            for texts in chunks(batch["text"]):
+                for a, b in zip(lists(texts), lists([swap_identities(t) for t in texts])):
+                    own.append(a.tobytes())
+                    lost.append(np.setdiff1d(a, b, assume_unique=True).tobytes())
+                    gained.append(np.setdiff1d(b, a, assume_unique=True).tobytes())
+            yield pd.DataFrame({"own": own, "lost": lost, "gained": gained, "label": batch["label"].to_numpy()})
+
+    # The filter needs no label, so other texts are left out before the join that brought the labels.
+    share = min(1.0, SAMPLE_ROWS / rows.count())
+    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000).select("text", "label")
+    data = sample.mapInPandas(extract, "own binary, lost binary, gained binary, label int").toPandas()
 
     size, label = len(chosen), data["label"].to_numpy(float)
-    flat = lambda lists: (np.repeat(np.arange(len(lists)), [len(x) for x in lists]),
-                          np.searchsorted(chosen, np.concatenate([*lists, np.zeros(0, int)]).astype(int)))
-    row, column = flat(list(data["found"]))
-    pairs = data[data["swapped"].notna()]
-    row_a, column_a = flat(list(pairs["found"]))
-    row_b, column_b = flat(list(pairs["swapped"]))
+    swapped = data[(data["lost"].str.len() > 0) | (data["gained"].str.len() > 0)]
+    own = [(slice(i, i + FIT_ROWS), _flat(data["own"][i:i + FIT_ROWS])) for i in range(0, len(data), FIT_ROWS)]
+    (row_a, column_a), (row_b, column_b) = _flat(swapped["lost"]), _flat(swapped["gained"])
+    del data
 
     def gradient(w: np.ndarray) -> np.ndarray:
-        score = w[size] + np.bincount(row, w[column], len(label))
-        miss = (sigmoid(score) - label) / len(label)
-        g = np.append(np.bincount(column, miss[row], size), miss.sum())
-        if len(pairs):
-            change = np.bincount(row_a, w[column_a], len(pairs)) - np.bincount(row_b, w[column_b], len(pairs))
-            change *= 2 * swap_penalty / len(pairs)
+        g = np.append(1e-5 * w[:size], 0.0)
+        for part, (row, column) in own:
+            y = label[part]
+            miss = (sigmoid(w[size] + np.bincount(row, w[column], len(y))) - y) / len(label)
+            g += np.append(np.bincount(column, miss[row], size), miss.sum())
+        if len(swapped):
+            change = np.bincount(row_a, w[column_a], len(swapped)) - np.bincount(row_b, w[column_b], len(swapped))
+            change *= 2 * swap_penalty / len(swapped)
             g[:size] += np.bincount(column_a, change[row_a], size) - np.bincount(column_b, change[row_b], size)
-        g[:size] += 1e-5 * w[:size]
         return g
 
     fitted = descend(gradient, size + 1, steps)
@@ -151,6 +154,12 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     return weights
 
 
+def _flat(lists: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """(row, value) of every 32-bit integer in a column of byte strings."""
+    return (np.repeat(np.arange(len(lists), dtype=np.int32), lists.str.len().to_numpy(int) // 4),
+            np.frombuffer(b"".join(lists), np.int32))
+
+
 def toxicity(spark: SparkSession, weights: np.ndarray, text: Column | str) -> Column:
     """The score of a text column, 0 to 1; whole texts are read, and null counts as empty."""
     shared = spark.sparkContext.broadcast(weights.astype(np.float32))
