@@ -26,15 +26,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cobuy.llm.corpus import read_table
+from cobuy.llm.corpus import broadcast_if_small, read_table
 from cobuy.llm.graph import connected_components
 from cobuy.llm.words import Words, chunks, mix, split_words
 from cobuy.session import materialise
 
 #: Sets of one gathering that a task joins with each other or with as many others.
 BLOCK_SETS = 1024
-#: Sets whose ids may be broadcast (8 bytes each); beyond it the join shuffles.
-BROADCAST_SETS = 2_000_000
 _EMPTY = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -182,15 +180,18 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
 
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     prints = materialise(rows.mapInPandas(fingerprints, f"n_shingles long, _set long, _keys array<long>, _id {id_type}"))
-    # Equal sets become one row before their keys are spread.
-    sets = (prints.where("_set is not null and _id is not null").groupBy("_set")
-            .agg(F.first("_keys").alias("_keys"), F.min("_id").alias("_id")))
+    # Of equal sets only the first is spread by its keys; the others are found by their ids, without moving any keys.
+    usable = prints.where("_set is not null and _id is not null")
+    shared = usable.groupBy("_set").agg(F.min("_id").alias("_first"), F.count("*").alias("_n")).where("_n > 1")
+    spare = materialise(usable.select("_set", "_id").join(broadcast_if_small(materialise(shared)), "_set")
+                        .where("_id > _first").select("_set", "_id"))
+    sets = usable.join(broadcast_if_small(spare), ["_set", "_id"], "left_anti")
     same_part = Window.partitionBy("_key")
     gathered = materialise(
         sets.select("_set", "_id", F.explode("_keys").alias("_key"))
         .withColumn("_head", F.min("_set").over(same_part)).withColumn("_last", F.max("_set").over(same_part))
         .where("_head < _last").groupBy("_head", "_set").agg(F.min("_id").alias("_id")))
-    edges = _join_gatherings(rows, gathered, words, percent, id_type)
+    edges = _join_gatherings(rows, gathered, words, percent)
     linked = connected_components(edges, "_set", "_root")
     grouped = (prints.select("_id", "n_shingles", "_set").join(linked, F.col("_set") == F.col("node"), "left")
                .select("_id", "n_shingles", F.coalesce("component", "_set").alias("_group")))
@@ -200,36 +201,34 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
                     F.when(F.col("_id").isNotNull(), F.coalesce("_first", "_id")).alias("component_id")))
 
 
-def _join_gatherings(rows: DataFrame, gathered: DataFrame, words: int, percent: int, id_type: str) -> DataFrame:
+def _join_gatherings(rows: DataFrame, gathered: DataFrame, words: int, percent: int) -> DataFrame:
     """Links between different sets of each gathering, as (_set, _root) with one root for each linked group."""
 
-    def contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [s for texts in chunks(batch["_text"]) for s in shingle_sets(split_words(texts), len(texts), words)]
-            yield pd.DataFrame({"_set": pd.array([set_id(s) for s in sets], "Int64"), "_elements": [s.tobytes() for s in sets]})
-
     wanted = gathered.groupBy("_id").agg(F.first("_set").alias("_any")).select("_id")
-    if wanted.count() <= BROADCAST_SETS:
-        wanted = F.broadcast(wanted)
-    texts = rows.join(wanted, "_id", "left_semi").mapInPandas(contents, "_set long, _elements binary")
+    texts = rows.join(broadcast_if_small(wanted), "_id", "left_semi")
 
     # Large gatherings are cut into blocks, and each pair of blocks is joined on its own.
     blocks = F.ceil(F.count("*").over(Window.partitionBy("_head")) / BLOCK_SETS).cast("int")
     tasks = (gathered.withColumn("_blocks", blocks)
              .withColumn("_block", F.pmod(F.xxhash64("_set"), "_blocks").cast("int"))
              .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-             .select("_head", "_set", F.least("_block", "_other").alias("_a"), F.greatest("_block", "_other").alias("_b")))
+             .select("_head", "_set", "_id", F.least("_block", "_other").alias("_a"), F.greatest("_block", "_other").alias("_b")))
+
+    def members(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+        for batch in batches:
+            sets = (s for texts in chunks(batch["_text"]) for s in shingle_sets(split_words(texts), len(texts), words))
+            for head, a, b, number, elements in zip(batch["_head"], batch["_a"], batch["_b"], batch["_set"], sets):
+                if set_id(elements) == number:  # an id that repeats may bring other texts
+                    yield head, a, b, number, elements
 
     def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: list[tuple[int, int]] = []
-        members = (row for batch in batches
-                   for row in zip(batch["_head"], batch["_a"], batch["_b"], batch["_set"], batch["_elements"]))
-        for _, group in groupby(members, key=lambda row: row[:3]):
+        for _, group in groupby(members(batches), key=lambda row: row[:3]):
             held = {row[3]: row[4] for row in group}
             ids = sorted(held)
             if len(ids) < 2:
                 continue
-            numbers = linked_groups([np.frombuffer(held[i], np.uint64) for i in ids], percent)
+            numbers = linked_groups([held[i] for i in ids], percent)
             root: dict[int, int] = {}
             found += [(i, root[n]) for i, n in zip(ids, numbers.tolist()) if root.setdefault(n, i) != i]
             if len(found) > 10_000:
@@ -237,7 +236,8 @@ def _join_gatherings(rows: DataFrame, gathered: DataFrame, words: int, percent:
                 found = []
         yield pd.DataFrame(found, columns=["_set", "_root"], dtype="int64")
 
-    return (tasks.join(texts, "_set").repartition("_head", "_a", "_b").sortWithinPartitions("_head", "_a", "_b")
+    # Texts are shuffled rather than their sets, which are larger.
+    return (tasks.join(texts, "_id").drop("_id").repartition("_head", "_a", "_b").sortWithinPartitions("_head", "_a", "_b")
             .mapInPandas(join, "_set long, _root long"))
 
 
