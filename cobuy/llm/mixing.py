@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobuy.llm.corpus import read_table
+from cobuy.llm.corpus import broadcast_if_small, read_table
 from cobuy.session import materialise
 
 #: Exponents tried at once; each pass over the table of sources narrows the interval by this factor.
@@ -117,7 +117,7 @@ def mix_sources(docs: DataFrame, evenness: float = 0.95, most_repeats: float = 1
             .withColumn("_uses", F.round(uses, 9)).withColumn("_end", covered["end"])
             .select("_source", "_weight", "_uses", F.floor("_uses").cast("int").alias("_passes"), "_end"))
     extra = (_place(source, doc_id, 1, seed) < F.col("_end")).cast("int")
-    used = (docs.join(plan, source.eqNullSafe(F.col("_source")))
+    used = (docs.join(broadcast_if_small(plan), source.eqNullSafe(F.col("_source")))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_passes") + extra))))
     # The partial pass comes last and shares its permutation with no other.
     copy = F.when(F.col("_copy") > F.col("_passes"), F.lit(1)).otherwise(F.col("_copy") + 1)

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobuy.llm.corpus import read_table
+from cobuy.llm.corpus import broadcast_if_small, read_table
 from cobuy.llm.tokens import encoder, share_tokenizer, tokenizer_file
 from cobuy.llm.words import chunks
 from cobuy.session import materialise
@@ -119,7 +119,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 2048, end
     left = pieces.where("_open").groupBy("_window").agg(F.sum("length").alias("_length"))
     tasks = -(-pieces.where("_open").select("_window").distinct().count() // MERGE_ROWS) or 1
     merged = materialise(left.repartition(tasks).mapInPandas(merge, "_window long, _merged long, _shift long"))
-    return (pieces.join(merged, "_window", "left")
+    return (pieces.join(broadcast_if_small(merged), "_window", "left")
             .withColumn("sequence_id", F.coalesce("_merged", "_window"))
             .withColumn("offset", F.col("_at") + F.coalesce("_shift", F.lit(0)))
             .drop("_window", "_at", "_open", "_merged", "_shift"))
