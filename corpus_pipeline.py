@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobuy.llm.corpus import read_table
+from cobuy.llm.corpus import broadcast_if_small, read_table
 from cobuy.llm.jaccard import jaccard_groups
 from cobuy.llm.mixing import mix_sources
 from cobuy.llm.packing import pack_documents
 from cobuy.llm.quality import fit_quality, quality
 from cobuy.llm.tokens import tokenizer_file
 from cobuy.llm.toxicity import fit_toxicity, toxicity
-from cobuy.session import fresh_dir
+from cobuy.session import fresh_dir, materialise
 
 TOXIC_FROM = 0.7
 GOOD_FROM = 0.5
@@ -39,11 +39,11 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group that shares 80 % of its five-word sequences."""
     groups = jaccard_groups(docs)
-    by_id = groups.groupBy("doc_id").agg(F.max(F.col("doc_id") != F.col("component_id")).alias("copy"), F.count("*").alias("n"))
-    copies = by_id.where("copy or n > 1")
-    repeated = copies.where("not copy").select("doc_id")
-    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return docs.join(copies, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    by_id = groups.groupBy("doc_id").agg(F.max(F.col("doc_id") != F.col("component_id")).alias("_copy"), F.count("*").alias("_n"))
+    found = broadcast_if_small(materialise(by_id.where("_copy or _n > 1")))
+    # Rows that repeat an id are one document too.
+    once = docs.join(found.where("not _copy").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(found.select("doc_id"), "doc_id", "left_anti").unionByName(once).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
