@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobuy.llm.corpus import fold, read_table
+from cobuy.llm.corpus import broadcast_if_small, fold, read_table
 from cobuy.llm.linear import descend, sigmoid
 from cobuy.llm.words import NO_LETTER, chunks, split_words
 from cobuy.session import materialise
@@ -181,6 +181,6 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_table(spark, source_dir, "documents")
     labels = read_table(spark, source_dir, "labels").select("doc_id", "toxic")
     held_out = fold("doc_id", 3) == 1
-    weights = fit_toxicity(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    weights = fit_toxicity(docs.where(~held_out).select("doc_id", "text").join(broadcast_if_small(labels), "doc_id"))
     return (docs.select("doc_id", held_out.alias("held_out"), toxicity(spark, weights, "text").alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
