@@ -90,15 +90,15 @@ def _informative_features(labelled: DataFrame) -> np.ndarray:
     return best.select("bucket").toPandas()["bucket"].to_numpy(np.int64)
 
 
-def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id",
+def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str | None = None,
                  swap_penalty: float = 10.0, steps: int = 200) -> np.ndarray:
     """Weights of all buckets, with the constant at the end.
 
     Features are chosen from counts over all labelled texts; the weights are fitted on
-    about SAMPLE_ROWS of them, taken by a hash of the id.  Rows with a null label
+    about SAMPLE_ROWS of them, taken by a hash of the id, or of the text without one.  Rows with a null label
     are left out.  If a label is missing, every text gets the same score.
     """
-    rows = labelled.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"),
+    rows = labelled.select(F.col(id_col or text_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"),
                            F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
     chosen = _informative_features(rows.select("text", "label"))
     weights = np.zeros(BUCKETS + 1)
@@ -181,6 +181,6 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_table(spark, source_dir, "documents")
     labels = read_table(spark, source_dir, "labels").select("doc_id", "toxic")
     held_out = fold("doc_id", 3) == 1
-    weights = fit_toxicity(docs.where(~held_out).select("doc_id", "text").join(broadcast_if_small(labels), "doc_id"))
+    weights = fit_toxicity(docs.where(~held_out).select("doc_id", "text").join(broadcast_if_small(labels), "doc_id"), id_col="doc_id")
     return (docs.select("doc_id", held_out.alias("held_out"), toxicity(spark, weights, "text").alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
