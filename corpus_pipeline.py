@@ -27,7 +27,7 @@ GOOD_FROM = 0.5
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score is below TOXIC_FROM; the classifier learns from the ``labels`` table."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    weights = fit_toxicity(docs.select("doc_id", "text").join(broadcast_if_small(labels), "doc_id"))
+    weights = fit_toxicity(docs.select("doc_id", "text").join(broadcast_if_small(labels), "doc_id"), id_col="doc_id")
     return docs.where(toxicity(spark, weights, "text") < TOXIC_FROM)
 
 
