@@ -50,6 +50,8 @@ class Encoder:
         self._memo: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
         self._tails: dict[str, bytes] = {}
+        self._letters: set[str] = set()  # all letters met so far
+        self._splitting: set[str] = set()  # those that split a word
 
     def _library(self, texts: list[str]) -> list[bytes]:
         return [struct.pack(f"<{len(ids)}I", *ids) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -57,20 +59,36 @@ class Encoder:
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
         """Ids of words that have letters only, each with a space before it; many are encoded in one text."""
-        lines = ["".join(" " + w for w in words[i:i + LINE_WORDS]) for i in range(0, len(words), LINE_WORDS)]
-        for line in self._tokenizer.encode_batch(lines, add_special_tokens=False):
+        parts = [[" " + w for w in words[i:i + LINE_WORDS]] for i in range(0, len(words), LINE_WORDS)]
+        for part, line in zip(parts, self._tokenizer.encode_batch(["".join(p) for p in parts], add_special_tokens=False)):
             ids = np.array(line.ids, "<u4").tobytes()
             ends = (4 * np.flatnonzero(np.diff(line.word_ids, append=-1)) + 4).tolist()
-            yield from (ids[a:b] for a, b in zip([0, *ends], ends))
+            if len(ends) == len(part):
+                yield from (ids[a:b] for a, b in zip([0, *ends], ends))
+            else:  # the tokenizer split a word, so places in the line do not tell whose ids these are
+                yield from self._library(part)
+
+    def _meet_letters(self, words: set[str]) -> None:
+        """Find new letters that split a word, as those do that become a letter and a mark when text is normalised."""
+        new = [c for c in set().union(*words) - self._letters if c.isalpha()]
+        found = self._tokenizer.encode_batch([f" a{c}a" for c in new], add_special_tokens=False)
+        self._splitting.update(c for c, e in zip(new, found) if len(set(e.word_ids)) > 1)
+        self._letters.update(new)
 
     def _learn(self, words: set[str]) -> None:
-        """Remember new words.  Punctuation or a line break after a word starts a new token, so it is looked up apart."""
+        """Remember new words.  Punctuation or a line break after a word starts a new token, so it is looked up apart.
+
+        That does not hold after a mark, so words with letters that split them are encoded whole.
+        """
+        self._meet_letters(words)
         memo, known, tails = self._memo, self._older.get, self._tails
         ends, plain, other, lines = [], set(), [], set()
         for word in words:
             ids = known(word)
             if ids is not None:
                 memo[word] = ids
+            elif self._splitting and not self._splitting.isdisjoint(word):
+                other.append(word)
             elif word.isalpha():
                 plain.add(word)
             elif (base := word.rstrip(PUNCTUATION)).isalpha():

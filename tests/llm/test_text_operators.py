@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from cobuy.llm import jaccard, languages, mixing, packing, pages, quality, token_counts, toxicity
-from cobuy.llm.tokens import tokenizer_file
+from cobuy.llm.tokens import Encoder, tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_tokens long, score string"
 WORDS = "the cat sat on a mat and saw two red birds that sang in old trees near our house last night".split()
@@ -77,6 +77,20 @@ def test_packing_is_an_exact_round_trip(docs, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+@needs_tokenizers
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_letters_that_split_a_word_leave_other_words_their_ids(name):
+    letters = "\u0130\u09dc\u09dd\u09df\u0958\u095f\ufb1d\ufb2a"  # normalising makes each a letter and a mark
+    words = [w for c in letters for w in (c, f"a{c}", f"{c}b", f"a{c}.", f"a{c}\nb", f"{c}b, ")] + WORDS
+    texts = [" ".join(["x", *words]), " ".join(["x", *reversed(words)]), "\u0130stanbul cat dog", "x \u0130stanbul cat dog"]
+    with open(tokenizer_file(name), encoding="utf-8") as file:
+        encoder = Encoder(file.read())
+    for _ in range(2):  # new words, then remembered ones
+        assert [list(np.frombuffer(ids, "<u4")) for ids in encoder.encode(texts)] == library(name, texts)
+    split = ["cat", "\u0130stanbul", "dog"]
+    assert [list(np.frombuffer(ids, "<u4")) for ids in encoder._encode_words(split)] == library(name, [" " + w for w in split])
+
+
 def brute_force_groups(rows, n: int, percent: int) -> dict:
     sets = {}
     for i, text in rows:
