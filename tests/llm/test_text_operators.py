@@ -210,3 +210,33 @@ def test_page_text(spark):
         spark.createDataFrame(rows + rows[:1], "page_id long, url string, html string")).collect()}
     assert found[1] == ("A & B one two three four", 24) and found[2] == found[3] == ("", 0) and found[4][0] == "plain text <b>"
     assert all(found[i][0] == f"Story {i}" for i in range(10, 30))  # what all pages of a site share is dropped
+
+
+def test_class_names_never_empty_a_page():
+    story = "<p>A long story about a cat.</p><p>It sat on a mat.</p>"
+    text = "A long story about a cat. It sat on a mat."
+    for page in (f"<body class='no-sidebar'>{story}", f"<article class='post has-comments'>{story}</article>", f"<main id=comments>{story}</main>",
+                 f"<div class='content with-sidebar'>{story}</div><div class=sidebar>Links</div>", f"<div class='sidebar'>{story}</div>",
+                 f"<form>{story}</form><nav>{story * 3}</nav>"):
+        assert pages.main_text(page) == text
+    assert pages.main_text("<div class=ad>An advert that is longer.</div><article>A short text.</article>") == "A short text."
+
+
+def test_main_text_outside_small_articles_is_kept():
+    cards = "<article>Other story</article><article>One more</article>"
+    found = pages.main_text(f"<div class=post><p>{'The text of this page. ' * 5}</p></div>{cards}")
+    assert found.startswith("The text of this page.") and found.count("The text") == 5
+    assert pages.main_text("<div>Welcome</div><article>The text of this page.</article>") == "The text of this page."
+
+
+def test_only_text_that_recurs_on_different_pages_is_dropped(spark):
+    notice, copied = "<p>Read our new terms of use.</p>", "<p>The copied story.</p><p>It has two parts.</p>"
+    sites = {"a": "<div class=content>{}</div>", "b": "<article><div class=entry>{}</div></article>", "c": "<article>{}</article>"}
+    rows = []
+    for host, frame in sites.items():
+        bodies = [notice + copied] * 70 + [f"{notice}<p>Story {i} of this site.</p>" + f"<p>Part {i}.</p>" * (i % 4) for i in range(30)]
+        rows += [(f"{host}{i}", f"http://{host}.example/{i}", frame.format(body)) for i, body in enumerate(bodies)]
+    found = {r.page_id: r.text for r in pages.extract_text(spark.createDataFrame(rows, "page_id string, url string, html string")).collect()}
+    for host in sites:
+        assert all(found[f"{host}{i}"] == "The copied story. It has two parts." for i in range(70))
+        assert all(found[f"{host}{70 + i}"] == " ".join([f"Story {i} of this site.", *[f"Part {i}."] * (i % 4)]) for i in range(30))
