@@ -111,14 +111,21 @@ def good_probability(patterns: np.ndarray, prior: np.ndarray, cast: np.ndarray)
     return sigmoid(good - bad)
 
 
-def fit_quality(docs: DataFrame, text_col: str = "text", steps: int = 300) -> np.ndarray:
+def sample_texts(texts: DataFrame, total: int) -> DataFrame:
+    """At most SAMPLE_ROWS of ``total`` rows (id, text), by a hash of both: copies of a text under other ids are drawn apart."""
+    share = min(1.0, 1.2 * SAMPLE_ROWS / total)
+    return texts.where(F.pmod(F.xxhash64("id", "text"), F.lit(1_000_000)) < share * 1_000_000).select("text").limit(SAMPLE_ROWS)
+
+
+def fit_quality(docs: DataFrame, text_col: str = "text", id_col: str | None = None, steps: int = 300) -> np.ndarray:
     """Weights of the linear scorer, with the constant at the end.
 
     Agreement between rules is counted over all documents; the scorer is fitted
-    on at most SAMPLE_ROWS of them, taken by a hash of the text.  An empty table gives weights of
+    on at most SAMPLE_ROWS of them, taken by a hash of the id and text, or of the text without an id.  An empty table gives weights of
     zero, which score every text 0.5.
     """
-    texts = docs.select(F.coalesce(text_col, F.lit("")).alias("text"))
+    rows = docs.select(F.col(id_col or text_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    texts = rows.select("text")
     base = 3 ** np.arange(len(RULES))
 
     def patterns(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -141,9 +148,7 @@ def fit_quality(docs: DataFrame, text_col: str = "text", steps: int = 300) -> np
                 yield pd.DataFrame({"forms": [f.astype(np.float32).tobytes() for f in forms],
                                     "good": good_probability(votes(measures, count), *model)})
 
-    share = SAMPLE_ROWS / seen["n"].sum()
-    drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < min(1.0, 1.2 * share) * 1_000_000).limit(SAMPLE_ROWS)
-    data = drawn.mapInPandas(examples, "forms binary, good double").toPandas()
+    data = sample_texts(rows, int(seen["n"].sum())).mapInPandas(examples, "forms binary, good double").toPandas()
     if not len(data):
         return np.zeros(BUCKETS + 1)
     x = np.stack([np.frombuffer(f, np.float32) for f in data["forms"]])
@@ -172,5 +177,5 @@ def quality(spark: SparkSession, weights: np.ndarray, text: Column | str) -> Col
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quality score of every document, and whether a filter at 0.5 keeps it."""
     docs = read_table(spark, source_dir, "documents")
-    weights = fit_quality(docs)
+    weights = fit_quality(docs, id_col="doc_id")
     return docs.select("doc_id", quality(spark, weights, "text").alias("score")).withColumn("kept", F.col("score") >= 0.5)

@@ -33,7 +33,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are good with a probability of GOOD_FROM or more."""
-    return docs.where(quality(spark, fit_quality(docs), "text") >= GOOD_FROM)
+    return docs.where(quality(spark, fit_quality(docs, id_col="doc_id"), "text") >= GOOD_FROM)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

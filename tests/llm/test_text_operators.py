@@ -183,6 +183,16 @@ def test_classifiers_score_odd_and_empty_tables(spark, docs, empty):
         assert empty.select(column).count() == 0
 
 
+def test_a_common_text_keeps_its_share_of_the_quality_sample(spark, monkeypatch):
+    monkeypatch.setattr(quality, "SAMPLE_ROWS", 2000)
+    rows, asked = spark.range(30_000).selectExpr("id as doc_id", "if(id % 3 = 0, 'copied', concat('text ', id)) as text"), []
+    draw = quality.sample_texts
+    monkeypatch.setattr(quality, "sample_texts", lambda texts, total: asked.append(draw(texts, total)) or asked[-1])
+    quality.fit_quality(rows, id_col="doc_id", steps=1)
+    texts = [r.text for r in asked[0].collect()]
+    assert 1900 < len(texts) <= 2000 and 0.28 < texts.count("copied") / len(texts) < 0.39
+
+
 def test_mixing_meets_budget_and_repeats(spark, docs, empty):
     rows = [(i, "word " * (1 + i % 7), "large" if i % 10 else f"small{i % 3}") for i in range(6000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
