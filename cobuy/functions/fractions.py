@@ -29,3 +29,15 @@ def ratio_above(numerator: Column, denominator: Column, threshold) -> Column:
 def ratio(numerator: Column, denominator: Column) -> Column:
     """``numerator / denominator`` as a double, null when the denominator is 0."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
+
+
+def fraction_digits(numerator: Column, denominator: Column) -> tuple[Column, Column]:
+    """The first 18 and the next 18 decimals of a fraction from 0 to 1, as longs (10**18 for 1).
+
+    Two different fractions differ within 36 decimals if their denominators are below 10**18,
+    so sorting by both columns orders them exactly where doubles would tie.
+    """
+    shift = F.lit(10 ** 18).cast("decimal(19,0)")
+    scaled = numerator.cast("decimal(19,0)") * shift
+    rest = (scaled % denominator.cast("decimal(19,0)")).cast("decimal(19,0)") * shift
+    return F.call_function("div", scaled, denominator), F.call_function("div", rest, denominator)

@@ -72,25 +72,15 @@ def pair_work(items: DataFrame, key: str = "CustomerID", pairs_per_task: int | N
     n = F.col("_n").cast("double")
     total = (items.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
              .agg(F.sum(n * (n - 1) / 2).alias("_p")).first()["_p"]) or 0
-    cores = items.sparkSession.sparkContext.defaultParallelism
+    return _task_sizes(items, total, pairs_per_task)
+
+
+def _task_sizes(rows: DataFrame, total: float, pairs_per_task: int | None) -> tuple[int, int]:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     budget = pairs_per_task
     if budget is None:
         budget = int(min(MAX_PAIRS_PER_TASK, max(MIN_PAIRS_PER_TASK, total / (2 * cores))))
-    partitions = int(max(cores, min(200_000, -(-total // budget))))
-    return budget, partitions
-
-
-def _large_baskets(items: DataFrame, key: str, pairs_per_task: int) -> DataFrame:
-    """Baskets whose pair count exceeds one task's budget, with their bucket count.
-
-    Few baskets qualify (a basket needs more than about sqrt(2 *
-    pairs_per_task) items), so AQE can broadcast this table.
-    """
-    n = F.col("_n").cast("double")
-    return (items.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-            .where(n * (n - 1) / 2 > F.lit(float(pairs_per_task)))
-            .select(key, F.least(F.col("_n").cast("int"),
-                                 _salt_buckets(n * (n - 1) / 2, pairs_per_task)).alias("_buckets")))
+    return budget, int(max(cores, min(200_000, -(-total // budget))))
 
 
 def pair_rows(items: DataFrame, seeds: DataFrame, key: str = "CustomerID", item: str = "ProductID",
@@ -102,25 +92,44 @@ def pair_rows(items: DataFrame, seeds: DataFrame, key: str = "CustomerID", item:
     Each pair of a basket appears exactly once.
     """
     flagged = items.select(key, item, "held").join(seeds.select(item, "is_seed"), item, "inner")
-    budget, partitions = pair_work(items, key, pairs_per_task)
-    large = _large_baskets(items, key, budget)
-    rows = (flagged.join(large, key, "left")
-            .withColumn("_buckets", F.coalesce(F.col("_buckets"), F.lit(1))))
-    left = (rows.where(F.col("is_seed") == 1)
-            .select(key, F.col(item).alias("_x"), "held",
+    return flagged_pairs(flagged, key, item, ("held",), pairs_per_task=pairs_per_task)
+
+
+def flagged_pairs(rows: DataFrame, key: str = "CustomerID", item: str = "ProductID", basket_columns: tuple[str, ...] = (),
+                  item_columns: tuple[str, ...] = (), pairs_per_task: int | None = None) -> DataFrame:
+    """Every pair of items of a basket, once, where at least one row has ``is_seed`` = 1.
+
+    ``rows``: distinct (key, item) rows with ``is_seed``.  Output: key, a < b,
+    ``basket_columns``, ``n_seeds`` and each of ``item_columns`` as ``a_<name>`` and ``b_<name>``.  Work is sized
+    by the pairs that come out: a basket with few seeds is not split, however large it is.
+    """
+    n, s = F.col("_n").cast("double"), F.col("_s").cast("double")
+    sizes = (rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.sum("is_seed").alias("_s"))
+             .select(key, "_s", (s * (n - s) + s * (s - 1) / 2).alias("_pairs")))
+    budget, partitions = _task_sizes(rows, sizes.agg(F.sum("_pairs")).first()[0] or 0, pairs_per_task)
+    # Few baskets exceed a task's budget, so AQE can broadcast them.
+    large = sizes.where(F.col("_pairs") > F.lit(float(budget))).select(
+        key, F.least(F.col("_s").cast("int"), _salt_buckets(F.col("_pairs"), budget)).alias("_buckets"))
+    salted = rows.join(large, key, "left").withColumn("_buckets", F.coalesce(F.col("_buckets"), F.lit(1)))
+    left = (salted.where(F.col("is_seed") == 1)
+            .select(key, F.col(item).alias("_x"), *basket_columns, *(F.col(c).alias(f"_x_{c}") for c in item_columns),
                     F.pmod(F.xxhash64(item), F.col("_buckets")).cast("int").alias("_salt"))
             .repartition(partitions, key, "_salt"))
-    right = (rows.select(key, F.col(item).alias("_y"), F.col("is_seed").alias("_y_seed"),
-                         F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)).alias("_salt"))
+    right = (salted.select(key, F.col(item).alias("_y"), F.col("is_seed").alias("_y_seed"),
+                           *(F.col(c).alias(f"_y_{c}") for c in item_columns),
+                           F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)).alias("_salt"))
              .repartition(partitions, key, "_salt"))
     joined = left.join(right, [key, "_salt"], "inner").where(
         (F.col("_x") != F.col("_y")) & ((F.col("_y_seed") == 0) | (F.col("_x") < F.col("_y"))))
+    first = F.col("_x") < F.col("_y")
     return joined.select(
         key,
         F.least("_x", "_y").alias("a"),
         F.greatest("_x", "_y").alias("b"),
-        "held",
-        (F.lit(1) + F.col("_y_seed")).alias("n_seeds"))
+        *basket_columns,
+        (F.lit(1) + F.col("_y_seed")).alias("n_seeds"),
+        *(F.when(first, F.col(f"_x_{c}")).otherwise(F.col(f"_y_{c}")).alias(f"a_{c}") for c in item_columns),
+        *(F.when(first, F.col(f"_y_{c}")).otherwise(F.col(f"_x_{c}")).alias(f"b_{c}") for c in item_columns))
 
 
 def pair_itemsets(items: DataFrame, seeds: DataFrame, min_support: int = 1, key: str = "CustomerID",

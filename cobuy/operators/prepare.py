@@ -57,28 +57,31 @@ def item_categories(inventory: DataFrame, lookup: DataFrame, lookup_key: str = "
             .select("id", "item_code", "description_1", "category"))
 
 
-def sales_lines(src: Sources, lookup_key: str = "category_code", product_column: str = "item_id") -> DataFrame:
+def sales_lines(src: Sources, lookup_key: str = "category_code", product_column: str = "item_id",
+                line_columns: tuple[str, ...] = (), sale_columns: tuple[str, ...] = ()) -> DataFrame:
     """The job's source query: six named columns per sale line.
 
     ``product_column`` picks the product key of the line (the typed item code
-    by default, or ``inventory_id`` for the stock-row form).
+    by default, or ``inventory_id`` for the stock-row form).  ``line_columns``
+    and ``sale_columns`` name further columns to keep of the line and its sale.
     """
     orders = (src.sales_master.select(F.col("id").alias("_sale_id"), F.col("sale_number").alias("OrderID"),
-                                      F.col("customer_id").alias("_contact_id"))
+                                      F.col("customer_id").alias("_contact_id"), *sale_columns)
               .join(src.contacts_master.select(F.col("id").alias("_contact_id"),
                                                F.col("customerID").alias("CustomerID")),
                     "_contact_id", "inner"))
     stock = item_categories(src.inventory_master, src.lookup_master, lookup_key).select(
         F.col("id").alias("_stock_id"), F.col("category").alias("CategoryID"),
         F.col("description_1").alias("ProductDesc"))
-    needed = list(dict.fromkeys(["sales_master_id", "inventory_id", "quantity", product_column]))
+    kept = [c for c in line_columns if c != "id"]
+    needed = list(dict.fromkeys(["sales_master_id", "inventory_id", "quantity", product_column, *kept]))
     keyed = src.sale_details.where(F.col("sales_master_id").isNotNull()).repartition("sales_master_id")
     lines = distinct_lines(keyed, needed).select(
         "sales_master_id", "inventory_id", F.col("quantity").alias("QtyOrdered"),
-        F.col(product_column).alias("ProductID"))
+        F.col(product_column).alias("ProductID"), *line_columns)
     joined = (lines.join(orders, lines["sales_master_id"] == orders["_sale_id"], "inner")
               .join(stock, lines["inventory_id"] == stock["_stock_id"], "inner"))
-    return joined.select(*LINE_COLUMNS)
+    return joined.select(*LINE_COLUMNS, *line_columns, *sale_columns)
 
 
 def exclude_categories(lines: DataFrame, categories=("DELIVERY",)) -> DataFrame:
@@ -100,9 +103,11 @@ def count_purchases(lines: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("Quantity")))
 
 
-def purchase_lines(src: Sources, params: RuleParams = RuleParams(), product_column: str = "item_id") -> DataFrame:
+def purchase_lines(src: Sources, params: RuleParams = RuleParams(), product_column: str = "item_id",
+                   line_columns: tuple[str, ...] = (), sale_columns: tuple[str, ...] = ()) -> DataFrame:
     """Sale lines that count as purchases: delivery excluded, rows with a null key dropped."""
-    lines = exclude_categories(sales_lines(src, params.lookup_key, product_column), params.excluded_categories)
+    lines = exclude_categories(sales_lines(src, params.lookup_key, product_column, line_columns, sale_columns),
+                               params.excluded_categories)
     return lines.na.drop(subset=list(PURCHASE_KEYS))
 
 

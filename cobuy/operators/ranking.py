@@ -17,11 +17,6 @@ from pyspark.sql import functions as F
 from cobuy.session import materialise
 
 
-def rule_order() -> tuple[Column, ...]:
-    """Published rule order: confidence descending, then if_bought and then_also ascending."""
-    return (F.desc("confidence"), F.asc("if_bought"), F.asc("then_also"))
-
-
 def number_rows(df: DataFrame, order: tuple[Column, ...], id_col: str = "id") -> DataFrame:
     """``df`` with ``id_col`` = 1, 2, 3 ... in ``order`` (which must be a total order)."""
     ordered = materialise(df.repartitionByRange(*order).sortWithinPartitions(*order))

@@ -368,14 +368,121 @@ SELECT coalesce(r.if_bought, o.if_bought) AS if_bought, coalesce(r.then_also, o.
        r.id AS new_id, o.old_id
 FROM ranked r FULL OUTER JOIN old o ON o.if_bought = r.if_bought AND o.then_also = r.then_also"""
 
-RULE_DRIFT = "WITH" + _mining() + """,
-now_rules AS (SELECT if_bought, then_also, confidence FROM kept)
-SELECT coalesce(n.if_bought, b.if_bought) AS if_bought, coalesce(n.then_also, b.then_also) AS then_also,
-       n.confidence, b.confidence AS previous_confidence, n.confidence - b.confidence AS change,
-       CASE WHEN b.confidence IS NULL THEN 'new' WHEN n.confidence IS NULL THEN 'gone' ELSE 'both' END AS status
-FROM now_rules n FULL OUTER JOIN (""" + "SELECT if_bought, then_also, confidence FROM (WITH" + _mining(
-    where="WHERE created_at <= TIMESTAMPTZ '2025-12-29 00:00:00+00'") + """
-SELECT * FROM kept)) b ON b.if_bought = n.if_bought AND b.then_also = n.then_also"""
+_SCORED_WITH_STATUS = """
+SELECT s.if_bought, s.then_also, s.confidence, k.if_bought IS NOT NULL AS is_kept
+FROM scored s LEFT JOIN kept k ON k.if_bought = s.if_bought AND k.then_also = s.then_also"""
+
+RULE_DRIFT = "WITH now_rules AS (WITH" + _mining() + _SCORED_WITH_STATUS + "),\nbefore_rules AS (WITH" + _mining(
+    where="WHERE created_at <= TIMESTAMPTZ '2025-12-29 00:00:00+00'") + _SCORED_WITH_STATUS + """)
+SELECT if_bought, then_also, n.confidence, b.confidence AS previous_confidence, n.confidence - b.confidence AS change,
+       CASE WHEN b.is_kept AND n.is_kept THEN 'both' WHEN n.is_kept THEN 'new' ELSE 'gone' END AS status
+FROM now_rules n FULL OUTER JOIN before_rules b USING (if_bought, then_also)
+WHERE n.is_kept OR b.is_kept"""
+
+# Walks every chain step by step.  A contact that is reached and not merged itself is the survivor; where there is
+# none, the contacts reached from each other form a ring.
+MERGED_ACCOUNT_BASKETS = """WITH RECURSIVE latest AS (
+  SELECT old_contact_id AS old, arg_max(surviving_contact_id, (merged_at, id)) AS survivor, max((merged_at, id)) AS made
+  FROM contact_merges
+  WHERE merged_at <= TIMESTAMPTZ '2025-09-01 00:00:00+00'
+    AND old_contact_id IN (SELECT id FROM contacts_master) AND surviving_contact_id IN (SELECT id FROM contacts_master)
+  GROUP BY old_contact_id),
+reached AS (
+  SELECT old AS start, survivor AS contact FROM latest
+  UNION SELECT r.start, l.survivor FROM reached r JOIN latest l ON l.old = r.contact),
+ends AS (
+  SELECT start, max(contact) FILTER (contact NOT IN (SELECT old FROM latest)) AS chain_end FROM reached GROUP BY start),
+ring_ends AS (
+  SELECT r.start, arg_max(l.survivor, l.made) AS ring_end
+  FROM reached r JOIN reached again ON again.start = r.contact AND again.contact = r.contact
+  JOIN latest l ON l.old = r.contact GROUP BY r.start),""" + _lines().replace(
+    "JOIN contacts_master c ON c.id = s.customer_id", """JOIN contacts_master own ON own.id = s.customer_id
+  LEFT JOIN ends e ON e.start = own.id LEFT JOIN ring_ends r ON r.start = own.id
+  JOIN contacts_master c ON c.id = coalesce(e.chain_end, r.ring_end, own.id)""") + _purchases()[len(_lines()):] + """
+SELECT CustomerID, list_sort(list(DISTINCT ProductID)) AS items,
+       CAST(count(DISTINCT ProductID) AS INTEGER) AS n_items
+FROM purchases GROUP BY CustomerID"""
+
+RETURNED_LINES_EXCLUDED_RULES = "WITH" + _mining(where="""
+  WHERE NOT coalesce(quantity < 0, false) AND id NOT IN (
+    SELECT r.sale_line_id FROM return_links r JOIN sale_details d ON d.id = r.return_line_id
+    WHERE d.quantity < 0 AND r.sale_line_id IS NOT NULL)""") + """
+SELECT premise, conclusion, confidence FROM kept"""
+
+LATER_PURCHASE_RULES = "WITH" + _lines() + """,
+dated AS (
+  SELECT k.CustomerID, k.ProductID, s.sale_date
+  FROM (SELECT d.id, s.id AS sale, c.customerID AS CustomerID, d.item_id AS ProductID
+        FROM lines d JOIN sales_master s ON s.id = d.sales_master_id JOIN contacts_master c ON c.id = s.customer_id
+        JOIN inventory_master i ON i.id = d.inventory_id
+        JOIN lookup_master l ON l.id = i.category_code_id AND l.lookup_key = 'category_code'
+        WHERE l.lookup_value <> 'DELIVERY' AND s.sale_number IS NOT NULL) k
+  JOIN sales_master s ON s.id = k.sale
+  WHERE k.CustomerID IS NOT NULL AND k.ProductID IS NOT NULL AND s.sale_date IS NOT NULL),
+frequent AS (SELECT ProductID FROM dated GROUP BY ProductID HAVING count(*) > 1),
+firsts AS (SELECT CustomerID, ProductID, min(sale_date) AS first_date FROM dated GROUP BY ALL),
+buyers AS (SELECT ProductID, count(*) AS n FROM firsts GROUP BY ProductID),
+followed AS (
+  SELECT x.ProductID AS first_bought, y.ProductID AS later_bought, count(DISTINCT x.CustomerID) AS followers
+  FROM firsts x JOIN dated y ON y.CustomerID = x.CustomerID AND y.ProductID <> x.ProductID AND y.sale_date > x.first_date
+  GROUP BY ALL)
+SELECT first_bought, later_bought, CAST(n AS BIGINT) AS buyers, CAST(followers AS BIGINT) AS followers,
+       CAST(followers AS DOUBLE) / n AS confidence
+FROM followed JOIN buyers ON ProductID = first_bought
+WHERE followers * 5 > n * 2 AND (first_bought IN (FROM frequent) OR later_bought IN (FROM frequent))"""
+
+_SALES_BEFORE = "WHERE sales_master_id IN (SELECT id FROM sales_master WHERE sale_date < TIMESTAMPTZ '2025-07-01 00:00:00+00')"
+
+SUGGESTION_HIT_RATE = "WITH later AS (WITH" + _purchases(_SALES_BEFORE.replace("<", ">=")) + """
+  SELECT DISTINCT CustomerID, ProductID FROM purchases),
+suggested AS (""" + CUSTOMER_SUGGESTIONS.replace(_mining(), _mining(where=_SALES_BEFORE)) + """),
+customers AS (
+  SELECT CustomerID, CustomerID IN (SELECT CustomerID FROM later) AS active,
+         max(CAST((CustomerID, ProductID) IN (SELECT (CustomerID, ProductID) FROM later) AS INTEGER)) AS hit
+  FROM suggested GROUP BY CustomerID)
+SELECT CAST(count(*) AS BIGINT) AS n_suggested, CAST(count(*) FILTER (active) AS BIGINT) AS n_evaluated,
+       CAST(count(*) FILTER (hit = 1) AS BIGINT) AS n_hits,
+       CASE WHEN count(*) FILTER (active) > 0
+            THEN CAST(count(*) FILTER (hit = 1) AS DOUBLE) / count(*) FILTER (active) END AS hit_rate
+FROM customers"""
+
+# Mines every fold on its own.
+CROSSFOLD_CONFIDENCE = "WITH" + _purchases() + """,
+folds AS (SELECT unnest(range(5)) AS fold),
+bought AS (SELECT CustomerID, ((CustomerID % 5) + 5) % 5 AS own, ProductID, sum(Quantity) AS n FROM purchases GROUP BY ALL),
+training AS (SELECT fold, b.* FROM folds JOIN bought b ON own <> fold),
+popularity AS (SELECT fold, ProductID, sum(n) AS n, count(*) AS buyers FROM training GROUP BY ALL),
+kept_rules AS (
+  SELECT x.fold, x.ProductID AS p, y.ProductID AS c
+  FROM training x JOIN training y ON y.fold = x.fold AND y.CustomerID = x.CustomerID AND y.ProductID <> x.ProductID
+  JOIN popularity px ON px.fold = x.fold AND px.ProductID = x.ProductID
+  JOIN popularity py ON py.fold = y.fold AND py.ProductID = y.ProductID
+  WHERE px.n > 1 OR py.n > 1
+  GROUP BY x.fold, x.ProductID, y.ProductID, px.buyers HAVING count(*) * 5 > px.buyers * 2),
+tested AS (
+  SELECT k.fold, k.p, k.c, count(x.CustomerID) AS buyers, count(y.CustomerID) AS correct
+  FROM kept_rules k LEFT JOIN bought x ON x.own = k.fold AND x.ProductID = k.p
+  LEFT JOIN bought y ON y.CustomerID = x.CustomerID AND y.ProductID = k.c
+  GROUP BY ALL),
+full_counts AS (
+  SELECT p, c, count(x.CustomerID) AS n, count(y.CustomerID) AS n_both
+  FROM (SELECT DISTINCT p, c FROM kept_rules) JOIN bought x ON x.ProductID = p
+  LEFT JOIN bought y ON y.CustomerID = x.CustomerID AND y.ProductID = c GROUP BY ALL)
+SELECT t.p AS if_bought, t.c AS then_also, CAST(count(*) AS INTEGER) AS n_kept, CAST(sum(buyers) AS BIGINT) AS buyers,
+       CAST(sum(correct) AS BIGINT) AS correct,
+       CASE WHEN sum(buyers) > 0 THEN CAST(sum(correct) AS DOUBLE) / sum(buyers) END AS test_confidence,
+       CAST(any_value(n_both) AS DOUBLE) / any_value(n) AS full_confidence
+FROM tested t JOIN full_counts f ON f.p = t.p AND f.c = t.c GROUP BY t.p, t.c"""
+
+PRODUCT_GROUPS = "WITH RECURSIVE" + _mining() + """,
+links AS (
+  SELECT x.if_bought AS a, x.then_also AS b
+  FROM kept x JOIN kept y ON y.if_bought = x.then_also AND y.then_also = x.if_bought),
+joined_products AS (
+  SELECT a AS ProductID, a AS other FROM links
+  UNION SELECT j.ProductID, l.b FROM joined_products j JOIN links l ON l.a = j.other)
+SELECT ProductID, min(other) AS group_id, CAST(count(*) AS BIGINT) AS n_products
+FROM joined_products GROUP BY ProductID"""
 
 SALE_DETAILS_INGEST = """
 SELECT DISTINCT d.* FROM sale_details d
@@ -447,6 +554,13 @@ BY_QUERY = {
     "purchases_csv_snapshot": PURCHASES,
     "sale_details_ingest": SALE_DETAILS_INGEST,
     "rule_drift": RULE_DRIFT,
+    "merged_account_baskets": MERGED_ACCOUNT_BASKETS,
+    "returned_lines_excluded_rules": RETURNED_LINES_EXCLUDED_RULES,
+    "later_purchase_rules": LATER_PURCHASE_RULES,
+    "product_groups": PRODUCT_GROUPS,
+    "incremental_rules_refresh": WEEKLY_RULES_REFRESH,
+    "suggestion_hit_rate": SUGGESTION_HIT_RATE,
+    "crossfold_confidence": CROSSFOLD_CONFIDENCE,
     "stream_sale_lines_dedup": DISTINCT_SALE_LINES,
     "stream_product_popularity": PRODUCT_POPULARITY,
     "stream_customer_baskets": CUSTOMER_BASKETS,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cobuy.functions.fractions import ratio_above
 from cobuy.functions.sets import premise_text
 from cobuy.functions.text import percent_text, utc_text
+from cobuy.operators import accounts
 from cobuy.operators import approx as A
 from cobuy.operators import baskets as B
 from cobuy.operators import itemsets as I
@@ -23,11 +24,14 @@ from cobuy.operators import prepare as P
 from cobuy.operators import quality as Q
 from cobuy.operators import recommend as S
 from cobuy.operators import rules as R
+from cobuy.operators.components import linked_groups
 from cobuy.operators.ranking import top_n
+from cobuy.operators.returns import without_returns
+from cobuy.operators.sequences import later_purchases
 from cobuy.params import RuleParams
 from cobuy.plans.mining import mine, mine_purchases, published_rules, ranked_rules
 from cobuy.session import materialise
-from cobuy.sources.tables import read_sources
+from cobuy.sources.tables import read_sources, read_table
 
 #: Run time used when a caller gives none: the weekly run that follows the
 #: previously published run of 2025-12-29.  Production callers pass run_ts.
@@ -69,6 +73,18 @@ def customer_baskets(spark: SparkSession, source_dir: str) -> DataFrame:
     return B.customer_baskets(items)
 
 
+def merged_account_baskets(spark: SparkSession, source_dir: str,
+                           as_of: datetime = datetime(2025, 9, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """CustomerID, items, n_items with the sales of merged accounts in the basket of the account that survived.
+
+    Merges made by ``as_of`` count, over any number of steps; sales of all dates are used.
+    """
+    src = read_sources(spark, source_dir)
+    survivors = accounts.surviving_contacts(read_table(spark, source_dir, "contact_merges"), src.contacts_master, as_of)
+    merged = src.with_contacts(accounts.merge_contacts(src.contacts_master, survivors))
+    return B.customer_baskets(B.basket_items(P.purchases(merged)))
+
+
 def product_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
     """ProductID, Quantity: purchase lines per product."""
     return B.product_popularity(P.purchases(read_sources(spark, source_dir)))
@@ -184,6 +200,29 @@ def rules_with_holdout_scores(spark: SparkSession, source_dir: str) -> DataFrame
         "id", "if_bought", "then_also", "confidence", "holdout_confidence")
 
 
+def returned_lines_excluded_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """premise, conclusion, confidence of the rules mined from the lines that were not returned."""
+    src = read_sources(spark, source_dir)
+    lines = without_returns(src.sale_details, read_table(spark, source_dir, "return_links"))
+    return mine(src.with_details(lines)).kept.select("premise", "conclusion", "confidence")
+
+
+def later_purchase_rules(spark: SparkSession, source_dir: str, min_confidence=DEFAULTS.min_confidence) -> DataFrame:
+    """first_bought, later_bought, buyers, followers, confidence of follow-up purchases in later sales."""
+    lines = P.purchase_lines(read_sources(spark, source_dir), DEFAULTS, sale_columns=("sale_date",))
+    return later_purchases(lines.where(F.col("sale_date").isNotNull()), DEFAULTS.min_support, min_confidence)
+
+
+def product_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ProductID, group_id, n_products: products joined by chains of rules that are kept in both directions."""
+    rules = _mined(spark, source_dir).kept.select(F.col("premise")[0].alias("_p"), F.col("conclusion").alias("_c"))
+    mutual = (rules.groupBy(F.least("_p", "_c").alias("a"), F.greatest("_p", "_c").alias("b"))
+              .agg(F.count(F.lit(1)).alias("_n")).where("_n = 2"))
+    groups = linked_groups(mutual)
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("n_products"))
+    return groups.join(sizes, "group_id").select(F.col("item").alias("ProductID"), "group_id", "n_products")
+
+
 def rule_texts(kept: DataFrame) -> DataFrame:
     """Kept rules with their published text columns if_bought and then_also."""
     return kept.select(premise_text(F.col("premise")).alias("if_bought"),

@@ -15,13 +15,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cobuy.functions.fractions import fraction_digits
 from cobuy.functions.sets import premise_text
 from cobuy.functions.text import utc_text
 from cobuy.operators import baskets as B
 from cobuy.operators import itemsets as I
 from cobuy.operators import prepare as P
 from cobuy.operators import rules as R
-from cobuy.operators.ranking import number_rows, rule_order
+from cobuy.operators.ranking import number_rows
 from cobuy.params import RuleParams
 from cobuy.session import materialise
 from cobuy.sources.tables import Sources
@@ -43,13 +44,17 @@ class Mined:
 
 
 def mine_purchases(purchases: DataFrame, params: RuleParams = RuleParams(), key: str = "CustomerID",
-                   item: str = "ProductID", holdout: bool = True) -> Mined:
-    """Mine rules from a purchases table keyed by basket ``key`` and product ``item``."""
+                   item: str = "ProductID", holdout: bool = True, keep_pairs: bool = False) -> Mined:
+    """Mine rules from a purchases table keyed by basket ``key`` and product ``item``.
+
+    ``keep_pairs`` writes the mined pairs once, for callers that use more than one stage.
+    """
     items = materialise(B.basket_items(purchases, key, item, params.holdout_excluded if holdout else None))
     stats = materialise(I.flag_seeds(B.product_stats(items, item), params.min_support, params.seed_top_n, item)
                         .withColumn("_code", F.monotonically_increasing_id()))
     if params.max_len == 2:
         pairs = I.coded_pair_itemsets(items, stats, params.min_support, key, item, params.pairs_per_task)
+        pairs = materialise(pairs) if keep_pairs else pairs
         itemsets = I.pairs_as_itemsets(pairs)
         counts = R.rule_counts_from_pairs(pairs, stats, item)
     elif params.max_len == 3 and params.min_support <= 1:
@@ -67,7 +72,8 @@ def mine_purchases(purchases: DataFrame, params: RuleParams = RuleParams(), key:
     return Mined(purchases, items, stats, itemsets, scored, kept, pairs)
 
 
-def mine(src: Sources, params: RuleParams = RuleParams(), product_column: str = "item_id") -> Mined:
+def mine(src: Sources, params: RuleParams = RuleParams(), product_column: str = "item_id",
+         keep_pairs: bool = False) -> Mined:
     """The weekly job's mining over the five source tables.
 
     Basket items are counted straight from the purchase lines (each line
@@ -76,13 +82,14 @@ def mine(src: Sources, params: RuleParams = RuleParams(), product_column: str =
     """
     lines = P.purchase_lines(src, params, product_column).select(
         "CustomerID", "ProductID", F.lit(1).cast("bigint").alias("Quantity"))
-    mined = mine_purchases(lines, params)
+    mined = mine_purchases(lines, params, keep_pairs=keep_pairs)
     return replace(mined, purchases=P.purchases(src, params, product_column))
 
 
 def ranked_rules(kept: DataFrame) -> DataFrame:
     """Kept rules with their published text and gap-free ``id`` in confidence order.
 
+    Confidences are ordered as exact fractions, ties by the two texts.
     Columns: id, if_bought, then_also, premise, conclusion, confidence and
     holdout_confidence.
     """
@@ -90,7 +97,9 @@ def ranked_rules(kept: DataFrame) -> DataFrame:
         premise_text(F.col("premise")).alias("if_bought"),
         F.col("conclusion").cast("string").alias("then_also"),
         "premise", "conclusion", "correct", "incorrect", "confidence", "holdout_confidence")
-    return number_rows(texts, rule_order())
+    high, low = fraction_digits(F.col("correct"), F.col("correct") + F.col("incorrect"))
+    exact = texts.withColumn("_high", high).withColumn("_low", low)
+    return number_rows(exact, (F.desc("_high"), F.desc("_low"), F.asc("if_bought"), F.asc("then_also"))).drop("_high", "_low")
 
 
 def published_rules(kept: DataFrame, run_ts: datetime) -> DataFrame:

@@ -66,6 +66,19 @@ PURCHASES = T.StructType([
     T.StructField("Quantity", T.LongType()),
 ])
 
+RETURN_LINKS = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("return_line_id", T.LongType()),
+    T.StructField("sale_line_id", T.LongType()),
+])
+
+CONTACT_MERGES = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("old_contact_id", T.LongType()),
+    T.StructField("surviving_contact_id", T.LongType()),
+    T.StructField("merged_at", T.TimestampType()),
+])
+
 SOURCE_SCHEMAS = {
     "sale_details": SALE_DETAILS,
     "sales_master": SALES_MASTER,
@@ -73,4 +86,6 @@ SOURCE_SCHEMAS = {
     "inventory_master": INVENTORY_MASTER,
     "lookup_master": LOOKUP_MASTER,
     "published_rules": PUBLISHED_RULES,
+    "return_links": RETURN_LINKS,
+    "contact_merges": CONTACT_MERGES,
 }

@@ -8,7 +8,7 @@ files were written with, and lets Parquet prune columns and push filters.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,8 +33,13 @@ class Sources:
     lookup_master: DataFrame
 
     def with_details(self, sale_details: DataFrame) -> "Sources":
-        return Sources(sale_details, self.sales_master, self.contacts_master,
-                       self.inventory_master, self.lookup_master)
+        return replace(self, sale_details=sale_details)
+
+    def with_sales(self, sales_master: DataFrame) -> "Sources":
+        return replace(self, sales_master=sales_master)
+
+    def with_contacts(self, contacts_master: DataFrame) -> "Sources":
+        return replace(self, contacts_master=contacts_master)
 
 
 def read_sources(spark: SparkSession, folder: str) -> Sources:

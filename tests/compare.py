@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter
 from datetime import datetime
 
 import duckdb
 
 TABLES = ("sale_details", "sales_master", "contacts_master", "inventory_master", "lookup_master",
-          "published_rules")
+          "published_rules", "return_links", "contact_merges")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+        if os.path.exists(f"{folder}/{name}.parquet"):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     cursor = con.execute(sql)
     columns = [d[0] for d in cursor.description]
     return columns, cursor.fetchall()
