@@ -5,6 +5,8 @@ range into more parts than that leaves at least one part with the same elements
 in both, so sets that share no equal part are never compared.  Sets that do share
 one are gathered around the smallest of them, and each gathering is joined on its own:
 
+* sets that can't reach the threshold with any other of their gathering leave it first, judged by small
+  histograms of their hashes, so that only texts of likely partners are moved;
 * index lists name the sets that hold an n-gram, in order of set size, and only
   the stretch of a list whose sizes can reach the threshold is read;
 * a set's overlaps are derived from those of the most similar set before it, by
@@ -33,6 +35,8 @@ from cobuy.session import materialise
 
 #: Sets of one gathering that a task joins with each other or with as many others.
 BLOCK_SETS = 1024
+#: Counts that are compared at most to drop sets from a gathering before their texts are read.
+MOST_COMPARED = 1 << 26
 _EMPTY = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -103,6 +107,29 @@ def set_id(elements: np.ndarray) -> int | None:
     return int(mix(np.array([mix(elements ^ _EMPTY).sum()], np.uint64)).view(np.int64)[0]) if len(elements) else None
 
 
+def histogram(elements: np.ndarray) -> bytes:
+    """Counts of a set's hashes in equal parts of the hash range, about eight to a part, one byte each."""
+    bits = max(5, round(math.log2(max(len(elements), 1) / 8)))
+    return np.minimum(np.bincount((elements >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8).tobytes()
+
+
+def may_link(histograms: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets can be linked with another one of the list.
+
+    The summed difference of two histograms never exceeds the number of elements in which the sets differ.
+    """
+    parts = min(map(len, histograms))
+    if len(sizes) ** 2 * parts > MOST_COMPARED:
+        return np.ones(len(sizes), bool)  # too many for a short look; the join itself decides
+    counts = np.stack([np.frombuffer(h, np.uint8).reshape(parts, -1).sum(1, dtype=np.int32) for h in histograms])
+    found = np.zeros(len(sizes), bool)
+    for i in range(len(sizes) - 1):
+        near = (100 + percent) * np.abs(counts[i + 1:] - counts[i]).sum(1) <= (100 - percent) * (sizes[i + 1:] + sizes[i])
+        found[i] |= near.any()
+        found[i + 1:] |= near
+    return found
+
+
 class IndexLists:
     """For each element, the sets that hold it, by position; sets are numbered by size."""
 
@@ -172,25 +199,37 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     """
     id_type = docs.schema[id_col].dataType.simpleString()
 
+    def sets_of(batch: pd.DataFrame) -> Iterator[np.ndarray]:
+        return (s for texts in chunks(batch["_text"]) for s in shingle_sets(split_words(texts), len(texts), words))
+
     def fingerprints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [s for texts in chunks(batch["_text"]) for s in shingle_sets(split_words(texts), len(texts), words)]
-            yield pd.DataFrame({"n_shingles": [len(s) for s in sets], "_set": pd.array([set_id(s) for s in sets], "Int64"),
-                                "_keys": [part_keys(s, percent) for s in sets], "_id": batch["_id"]})
+            found = [(len(s), set_id(s), histogram(s)) for s in sets_of(batch)]
+            sizes, numbers, counts = zip(*found) if found else ((), (), ())
+            yield pd.DataFrame({"n_shingles": sizes, "_set": pd.array(numbers, "Int64"), "_counts": counts, "_id": batch["_id"]})
+
+    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [(set_id(s), part_keys(s, percent)) for s in sets_of(batch)]
+            yield pd.DataFrame({"_set": pd.array([number for number, _ in found], "Int64"), "_keys": [k for _, k in found],
+                                "_id": batch["_id"]})
 
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-    prints = materialise(rows.mapInPandas(fingerprints, f"n_shingles long, _set long, _keys array<long>, _id {id_type}"))
+    prints = materialise(rows.mapInPandas(fingerprints, f"n_shingles long, _set long, _counts binary, _id {id_type}"))
     # Of equal sets only the first is spread by its keys; the others are found by their ids, without moving any keys.
     usable = prints.where("_set is not null and _id is not null")
     shared = usable.groupBy("_set").agg(F.min("_id").alias("_first"), F.count("*").alias("_n")).where("_n > 1")
     spare = materialise(usable.select("_set", "_id").join(broadcast_if_small(materialise(shared)), "_set")
                         .where("_id > _first").select("_set", "_id"))
-    sets = usable.join(broadcast_if_small(spare), ["_set", "_id"], "left_anti")
+    # Keys take more room than the texts, so they are made when they are dealt out and never stored.
+    spread = (rows.where("_id is not null").mapInPandas(keys, f"_set long, _keys array<long>, _id {id_type}").where("_set is not null")
+              .join(broadcast_if_small(spare), ["_set", "_id"], "left_anti").select("_set", F.explode("_keys").alias("_key")))
     same_part = Window.partitionBy("_key")
     gathered = materialise(
-        sets.select("_set", "_id", F.explode("_keys").alias("_key"))
-        .withColumn("_head", F.min("_set").over(same_part)).withColumn("_last", F.max("_set").over(same_part))
-        .where("_head < _last").groupBy("_head", "_set").agg(F.min("_id").alias("_id")))
+        spread.withColumn("_head", F.min("_set").over(same_part)).withColumn("_last", F.max("_set").over(same_part))
+        .where("_head < _last").select("_head", "_set").distinct())
+    one_of_each = usable.groupBy("_set").agg(F.min(F.struct("_id", "n_shingles", "_counts")).alias("_one"))
+    gathered = materialise(_with_possible_links(gathered.join(one_of_each, "_set").select("_head", "_set", "_one.*"), percent))
     edges = _join_gatherings(rows, gathered, words, percent)
     linked = connected_components(edges, "_set", "_root")
     grouped = (prints.select("_id", "n_shingles", "_set").join(linked, F.col("_set") == F.col("node"), "left")
@@ -201,6 +240,39 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
                     F.when(F.col("_id").isNotNull(), F.coalesce("_first", "_id")).alias("component_id")))
 
 
+def _with_possible_links(gathered: DataFrame, percent: int) -> DataFrame:
+    """The members (_head, _set, _id) of each gathering that may be linked with another member."""
+
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns, rest, large = ["_head", "_set", "_id"], None, None
+        for batch in batches:
+            if large is not None:
+                yield batch.loc[batch["_head"] == large, columns]
+                batch = batch[batch["_head"] != large]
+            batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            last = batch["_head"] == batch["_head"].iloc[-1] if len(batch) else batch["_head"] == 0
+            yield from kept(batch[~last])
+            rest = batch[last]  # its other members may be in the next batch
+            if len(rest) > BLOCK_SETS:  # a large gathering is joined whole
+                large = rest["_head"].iloc[0]
+                yield rest[columns]
+                rest = None
+        if rest is not None:
+            yield from kept(rest)
+
+    def kept(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        if len(batch):
+            heads = batch["_head"].to_numpy()
+            starts = np.flatnonzero(np.concatenate([[True], heads[1:] != heads[:-1]]))
+            counts, sizes = batch["_counts"].tolist(), batch["n_shingles"].to_numpy()
+            chosen = [may_link(counts[a:b], sizes[a:b], percent) for a, b in zip(starts, np.append(starts[1:], len(batch)))]
+            yield batch.loc[np.concatenate(chosen), ["_head", "_set", "_id"]]
+
+    kind = gathered.schema["_id"].dataType.simpleString()
+    return (gathered.repartition("_head").sortWithinPartitions("_head")
+            .mapInPandas(choose, f"_head long, _set long, _id {kind}"))
+
+
 def _join_gatherings(rows: DataFrame, gathered: DataFrame, words: int, percent: int) -> DataFrame:
     """Links between different sets of each gathering, as (_set, _root) with one root for each linked group."""
 
