@@ -2,12 +2,17 @@
 
 Toxic and low-quality documents go, one document of each group of near copies
 stays, the sources are mixed by temperature, and the result is tokenised and packed.
-Each stage is written as Parquet before the next one reads it, so a failed run
-can be resumed from the last stage.
+Each stage is written as Parquet before the next one reads it.  A failed run that is
+started again with the same folder goes on after its last finished stage.
+
+Null and empty texts and repeated rows go through the stages as their operators define it; a table
+without rows gives an empty result.  Further columns of the documents are kept up to the last stage.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,11 +70,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` of a corpus folder."""
-    folder = fresh_dir(spark, "corpus-pipeline")
+def _finished(spark: SparkSession, stage: str) -> str | None:
+    """The folder of a stage that was written completely."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{stage}-*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return found[0].getPath().getParent().toString() if found else None
+
+
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents`` of a corpus folder.
+
+    ``folder`` keeps the results of the stages; it is a new one by default.
+    """
+    folder = folder or fresh_dir(spark, "corpus-pipeline")
     docs = read_table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+        if not _finished(spark, f"{folder}/{number}"):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}-{uuid4().hex}")
+        docs = spark.read.parquet(_finished(spark, f"{folder}/{number}"))
     return docs
