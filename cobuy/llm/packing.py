@@ -8,6 +8,7 @@ second pass over their sizes alone.
 
 from __future__ import annotations
 
+import itertools
 import zlib
 from bisect import bisect_right, insort
 from collections.abc import Iterator
@@ -81,20 +82,18 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 2048, end
         windows, task = OpenWindows(window, open_windows), _task_number()
         last: dict[int, list[tuple]] = {}  # pieces of windows that are still open
         for batch in batches:
-            done = []
-            encoded = (ids for texts in chunks(batch["_text"]) for ids in encoder(definition.value).encode(texts))
-            for doc, ids in zip(batch["doc_id"], encoded):
-                ids += end
-                total = len(ids) // 4
-                for start in range(0, total, window):
-                    part = ids[4 * start:4 * (start + window)]
-                    number, at = windows.place(len(part) // 4)
-                    piece = (doc, start, len(part) // 4, zlib.crc32(part), total, task + number, at)
-                    last.setdefault(number, []).append(piece + ((np.frombuffer(part, "<i4"),) if with_ids else ()))
-            is_open = windows.still_open()
-            for number in [n for n in last if n not in is_open]:
-                done += last.pop(number)
-            yield frame(done, False)
+            docs_left = iter(batch["doc_id"])
+            for texts in chunks(batch["_text"]):  # handed on a few at a time, as ids take as much room as the texts
+                for doc, ids in zip(itertools.islice(docs_left, len(texts)), encoder(definition.value).encode(texts)):
+                    ids += end
+                    total = len(ids) // 4
+                    for start in range(0, total, window):
+                        part = ids[4 * start:4 * (start + window)]
+                        number, at = windows.place(len(part) // 4)
+                        piece = (doc, start, len(part) // 4, zlib.crc32(part), total, task + number, at)
+                        last.setdefault(number, []).append(piece + ((np.frombuffer(part, "<i4"),) if with_ids else ()))
+                is_open = windows.still_open()
+                yield frame([piece for n in [n for n in last if n not in is_open] for piece in last.pop(n)], False)
         yield frame([piece for pieces in last.values() for piece in pieces], True)
 
     def frame(pieces: list[tuple], is_open: bool) -> pd.DataFrame:

@@ -19,8 +19,8 @@ import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-#: Words a worker learns before it lets go of those it has not met since it last did; up to some 80 MB in each half.
-MEMO_WORDS = 400_000
+#: Words a worker learns before it lets go of those it has not met since it last did; up to some 50 MB in each half.
+MEMO_WORDS = 250_000
 #: New words that are encoded as one text.
 LINE_WORDS = 64
 #: Tokenizers that split texts into words keep these apart from letters.
