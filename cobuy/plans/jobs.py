@@ -29,7 +29,7 @@ from cobuy.operators.ranking import top_n
 from cobuy.operators.returns import without_returns
 from cobuy.operators.sequences import later_purchases
 from cobuy.params import RuleParams
-from cobuy.plans.mining import mine, mine_purchases, published_rules, ranked_rules
+from cobuy.plans.mining import best_rules, mine, mine_purchases, published_rules, ranked_rules
 from cobuy.session import materialise
 from cobuy.sources.tables import read_sources, read_table
 
@@ -275,8 +275,7 @@ def top_seeded_rules(spark: SparkSession, source_dir: str, n: int = 5) -> DataFr
 
 def top_rules_report(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
     """rank, sentence, confidence_text for the ``n`` best rules."""
-    ranked = numbered_rules(spark, source_dir).where(F.col("id") <= n)
-    return ranked.select(
+    return best_rules(_mined(spark, source_dir).kept, n).select(
         F.col("id").cast("int").alias("rank"),
         F.concat(F.lit("If a person buys "), F.col("if_bought"), F.lit(", they will also buy "),
                  F.col("then_also")).alias("sentence"),
@@ -373,7 +372,7 @@ def _one_row(parts: list[tuple[str, DataFrame]]) -> DataFrame:
 
 def run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """n_customers, n_purchases, n_seeds, n_itemsets, n_candidates, n_rules in one row."""
-    m = _mined(spark, source_dir)
+    m = mine(read_sources(spark, source_dir), keep_pairs=True)
     return _one_row([
         ("n_customers", m.items.select("CustomerID").distinct()),
         ("n_purchases", m.purchases),
@@ -392,12 +391,10 @@ def confidence_threshold_sweep(spark: SparkSession, source_dir: str,
     """threshold, n_rules, n_premises: rules that each confidence threshold would keep."""
     scored = _mined(spark, source_dir).scored
     total = F.col("correct") + F.col("incorrect")
-    aggs = []
-    for i, t in enumerate(thresholds):
-        above = ratio_above(F.col("correct"), total, t)
-        aggs.append(F.count(F.when(above, F.lit(1))).alias(f"_r{i}"))
-        aggs.append(F.count_distinct(F.when(above, F.col("premise"))).alias(f"_p{i}"))
-    wide = scored.agg(*aggs)
+    above = [F.count_if(ratio_above(F.col("correct"), total, t)).alias(f"_r{i}") for i, t in enumerate(thresholds)]
+    by_premise = scored.groupBy("premise").agg(*above)
+    wide = by_premise.agg(*(F.coalesce(F.sum(f"_r{i}"), F.lit(0)).alias(f"_r{i}") for i in range(len(thresholds))),
+                          *(F.count_if(F.col(f"_r{i}") > 0).alias(f"_p{i}") for i in range(len(thresholds))))
     return wide.select(F.explode(F.array(*(
         F.struct(F.lit(float(t)).alias("threshold"), F.col(f"_r{i}").cast("bigint").alias("n_rules"),
                  F.col(f"_p{i}").cast("bigint").alias("n_premises"))

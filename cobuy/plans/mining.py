@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cobuy.functions.fractions import fraction_digits
@@ -22,7 +22,7 @@ from cobuy.operators import baskets as B
 from cobuy.operators import itemsets as I
 from cobuy.operators import prepare as P
 from cobuy.operators import rules as R
-from cobuy.operators.ranking import number_rows
+from cobuy.operators.ranking import number_rows, top_n
 from cobuy.params import RuleParams
 from cobuy.session import materialise
 from cobuy.sources.tables import Sources
@@ -86,6 +86,17 @@ def mine(src: Sources, params: RuleParams = RuleParams(), product_column: str =
     return replace(mined, purchases=P.purchases(src, params, product_column))
 
 
+def _ordered_texts(kept: DataFrame) -> tuple[DataFrame, tuple[Column, ...]]:
+    """Kept rules with their published text, and the columns that order them."""
+    high, low = fraction_digits(F.col("correct"), F.col("correct") + F.col("incorrect"))
+    texts = kept.select(
+        premise_text(F.col("premise")).alias("if_bought"),
+        F.col("conclusion").cast("string").alias("then_also"),
+        "premise", "conclusion", "correct", "incorrect", "confidence", "holdout_confidence",
+        high.alias("_high"), low.alias("_low"))
+    return texts, (F.desc("_high"), F.desc("_low"), F.asc("if_bought"), F.asc("then_also"))
+
+
 def ranked_rules(kept: DataFrame) -> DataFrame:
     """Kept rules with their published text and gap-free ``id`` in confidence order.
 
@@ -93,13 +104,13 @@ def ranked_rules(kept: DataFrame) -> DataFrame:
     Columns: id, if_bought, then_also, premise, conclusion, confidence and
     holdout_confidence.
     """
-    texts = kept.select(
-        premise_text(F.col("premise")).alias("if_bought"),
-        F.col("conclusion").cast("string").alias("then_also"),
-        "premise", "conclusion", "correct", "incorrect", "confidence", "holdout_confidence")
-    high, low = fraction_digits(F.col("correct"), F.col("correct") + F.col("incorrect"))
-    exact = texts.withColumn("_high", high).withColumn("_low", low)
-    return number_rows(exact, (F.desc("_high"), F.desc("_low"), F.asc("if_bought"), F.asc("then_also"))).drop("_high", "_low")
+    return number_rows(*_ordered_texts(kept)).drop("_high", "_low")
+
+
+def best_rules(kept: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` rows of ``ranked_rules``, without ranking the others."""
+    texts, order = _ordered_texts(kept)
+    return top_n(texts, n, order, "id").drop("_high", "_low")
 
 
 def published_rules(kept: DataFrame, run_ts: datetime) -> DataFrame:

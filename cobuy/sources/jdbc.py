@@ -20,10 +20,8 @@ def scan_jdbc(spark: SparkSession, url: str, table: str | None = None, query: st
     reader = spark.read.format("jdbc").option("url", url)
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)
-    if query is not None:
-        reader = reader.option("query", query)
-    else:
-        reader = reader.option("dbtable", table)
+    # As a subquery, a query can be read in parallel too; the source's own option for queries forbids that.
+    reader = reader.option("dbtable", table if query is None else f"({query}) AS result")
     if partition_column is not None:
         reader = (reader.option("partitionColumn", partition_column)
                   .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound))
