@@ -494,6 +494,72 @@ DISTINCT_SALE_LINES = "SELECT DISTINCT * FROM sale_details"
 
 #: Query name -> statement.  Publishing queries return the published table
 #: as read back, which must equal the table their job computes.
+PUBLISHED_RULES_OUTCOME = "WITH" + _LINES + """,
+dated AS (
+  SELECT j.CustomerID, j.ProductID, s.sale_date AS sold
+  FROM (SELECT DISTINCT * FROM sale_details) d JOIN sales_master s ON s.id = d.sales_master_id
+  JOIN contacts_master c ON c.id = s.customer_id JOIN inventory_master i ON i.id = d.inventory_id
+  JOIN lookup_master l ON l.id = i.category_code_id AND l.lookup_key = 'category_code',
+  LATERAL (SELECT c.customerID AS CustomerID, d.item_id AS ProductID) j
+  WHERE l.lookup_value <> 'DELIVERY' AND j.CustomerID IS NOT NULL AND j.ProductID IS NOT NULL
+    AND s.sale_number IS NOT NULL AND s.sale_date IS NOT NULL),
+rules AS (
+  SELECT if_bought, then_also, min(try_strptime(created_at, '%Y-%m-%d %H:%M:%S'))::TIMESTAMP AT TIME ZONE 'UTC' AS t
+  FROM published_rules GROUP BY ALL HAVING t IS NOT NULL),
+seen AS (
+  SELECT r.if_bought, r.then_also, CustomerID,
+         list_has_all(list(ProductID) FILTER (sold < t), string_split(r.if_bought, ', ')) AS premise,
+         coalesce(bool_or(ProductID = r.then_also AND sold < t), false) AS had,
+         coalesce(bool_or(ProductID = r.then_also AND sold >= t), false) AS bought
+  FROM rules r, dated GROUP BY r.if_bought, r.then_also, t, CustomerID HAVING bool_or(sold < t)),
+counts AS (
+  SELECT if_bought, then_also, count(CustomerID) FILTER (premise AND NOT had) AS reached,
+         count(CustomerID) FILTER (premise AND NOT had AND bought) AS followed,
+         count(CustomerID) FILTER (NOT premise AND NOT had) AS others,
+         count(CustomerID) FILTER (NOT premise AND NOT had AND bought) AS others_followed
+  FROM rules LEFT JOIN seen USING (if_bought, then_also) GROUP BY ALL)
+SELECT *, CASE WHEN reached > 0 THEN followed / reached END AS follow_rate,
+       CASE WHEN others > 0 THEN others_followed / others END AS other_rate
+FROM counts"""
+
+# Every run mines all lines recorded by its time.
+RULE_HISTORY = "WITH" + _LINES.replace("d.inventory_id AS StockID", "d.created_at") + """,
+runs AS (SELECT n, TIMESTAMPTZ '2025-12-29 00:00:00+00' - to_days(CAST(7 * n AS INTEGER)) AS t FROM range(52) r(n)),
+bought AS (
+  SELECT n, CustomerID, ProductID, count(*) AS lines FROM runs JOIN kept_lines ON created_at <= t
+  WHERE CustomerID IS NOT NULL AND ProductID IS NOT NULL AND CategoryID IS NOT NULL AND OrderID IS NOT NULL GROUP BY ALL),
+products AS (SELECT n, ProductID, sum(lines) AS lines, count(*) AS buyers FROM bought GROUP BY ALL),
+together AS (
+  SELECT x.n, x.ProductID AS p, y.ProductID AS c, count(*) AS shared
+  FROM bought x JOIN bought y ON y.n = x.n AND y.CustomerID = x.CustomerID AND y.ProductID <> x.ProductID GROUP BY ALL),
+kept AS (
+  SELECT n, p, c, shared / x.buyers AS confidence,
+         n + row_number() OVER (PARTITION BY p, c ORDER BY n DESC) AS series
+  FROM together JOIN products x USING (n) JOIN products y USING (n)
+  WHERE x.ProductID = p AND y.ProductID = c AND (x.lines > 1 OR y.lines > 1) AND shared * 5 > x.buyers * 2)
+SELECT p AS if_bought, c AS then_also, min(t) AS kept_from, max(t) AS kept_until, min_by(confidence, n) AS last_confidence
+FROM kept JOIN runs USING (n) GROUP BY p, c, series"""
+
+SIGNIFICANT_RULES = "WITH" + _mining() + """,
+size AS (SELECT count(DISTINCT CustomerID) AS n, count(DISTINCT ProductID) AS m FROM bought),
+met AS (
+  SELECT x.ProductID AS p, y.ProductID AS q, count(*) AS shared
+  FROM bought x JOIN bought y ON y.CustomerID = x.CustomerID AND x.ProductID < y.ProductID GROUP BY ALL),
+terms AS (
+  SELECT p, q, shared, list_transform(range(shared, least(x.n, y.n) + 1), lambda k: CASE WHEN size.n - x.n - y.n + k >= 0 THEN
+           lgamma(x.n + 1) - lgamma(k + 1) - lgamma(x.n - k + 1) + lgamma(size.n - x.n + 1) - lgamma(y.n - k + 1)
+           - lgamma(size.n - x.n - y.n + k + 1) - lgamma(size.n + 1) + lgamma(y.n + 1) + lgamma(size.n - y.n + 1) END) AS logs
+  FROM met JOIN buyers x ON x.ProductID = p JOIN buyers y ON y.ProductID = q, size),
+chances AS (
+  SELECT p, q, shared, (list_max(logs) + ln(list_sum(list_transform(logs, lambda v: exp(v - list_max(logs)))))) / ln(10) AS log10_p
+  FROM terms),
+adjusted AS (
+  SELECT *, min(m * (m - 1) / 2 * pow(10, log10_p) / below) OVER (ORDER BY log10_p DESC) AS share
+  FROM (SELECT *, count(*) OVER (ORDER BY log10_p) AS below FROM chances), size)
+SELECT if_bought, then_also, confidence, CAST(shared AS BIGINT) AS buyers, log10_p
+FROM kept JOIN adjusted ON p = least(if_bought, then_also) AND q = greatest(if_bought, then_also)
+WHERE share <= 0.05"""
+
 BY_QUERY = {
     "sales_lines": SALES_LINES,
     "item_categories": ITEM_CATEGORIES,
@@ -561,6 +627,9 @@ BY_QUERY = {
     "incremental_rules_refresh": WEEKLY_RULES_REFRESH,
     "suggestion_hit_rate": SUGGESTION_HIT_RATE,
     "crossfold_confidence": CROSSFOLD_CONFIDENCE,
+    "published_rules_outcome": PUBLISHED_RULES_OUTCOME,
+    "rule_history": RULE_HISTORY,
+    "significant_rules": SIGNIFICANT_RULES,
     "stream_sale_lines_dedup": DISTINCT_SALE_LINES,
     "stream_product_popularity": PRODUCT_POPULARITY,
     "stream_customer_baskets": CUSTOMER_BASKETS,

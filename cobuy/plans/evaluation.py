@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobuy.functions.fractions import ratio, ratio_above
+from cobuy.functions.text import parse_published_time
 from cobuy.operators import baskets as B
 from cobuy.operators import prepare as P
 from cobuy.operators.itemsets import flagged_pairs
+from cobuy.operators.outcome import rule_outcomes
 from cobuy.operators.recommend import customer_suggestions
 from cobuy.operators.similar import most_bought_missing, product_neighbours, similar_suggestions
 from cobuy.params import RuleParams
 from cobuy.plans.mining import Mined, mine
 from cobuy.session import fresh_dir, materialise
-from cobuy.sources.tables import read_sources
+from cobuy.sources.tables import read_published_rules, read_sources
 
 #: Sales before this time are history; later ones show what customers did next.
 DEFAULT_CUTOFF = datetime(2025, 7, 1, tzinfo=timezone.utc)
@@ -133,3 +135,15 @@ def crossfold_confidence(spark: SparkSession, source_dir: str, n_folds: int = 5,
                     ratio(total(F.col("both")), total(F.col("p_buyers"))).alias("full_confidence"))
             .select("if_bought", "then_also", "n_kept", "buyers", "correct",
                     ratio(F.col("correct"), F.col("buyers")).alias("test_confidence"), "full_confidence"))
+
+
+def published_rules_outcome(spark: SparkSession, source_dir: str) -> DataFrame:
+    """if_bought, then_also, reached, followed, others, others_followed, follow_rate, other_rate of each published rule.
+
+    Shows whether customers who held a rule's premise when it was first published went on to buy its conclusion,
+    and how many did so to whom the rule did not apply.  Rules without a readable time are left out.
+    """
+    rules = (read_published_rules(spark, source_dir).groupBy("if_bought", "then_also")
+             .agg(F.min(parse_published_time(F.col("created_at"))).alias("since")).where(F.col("since").isNotNull())
+             .withColumn("premise", F.split("if_bought", ", ")))
+    return rule_outcomes(rules, P.purchase_lines(read_sources(spark, source_dir), sale_columns=("sale_date",)))

@@ -25,9 +25,11 @@ from cobuy.operators import quality as Q
 from cobuy.operators import recommend as S
 from cobuy.operators import rules as R
 from cobuy.operators.components import linked_groups
+from cobuy.operators.growth import kept_from_counts
 from cobuy.operators.ranking import top_n
 from cobuy.operators.returns import without_returns
 from cobuy.operators.sequences import later_purchases
+from cobuy.operators.significance import significant_pairs
 from cobuy.params import RuleParams
 from cobuy.plans.mining import best_rules, mine, mine_purchases, published_rules, ranked_rules
 from cobuy.session import materialise
@@ -504,3 +506,17 @@ def approx_rule_confidence_sketch(spark: SparkSession, source_dir: str, buyers_p
     return (rules.join(premise_seeds, "premise_item", "left").join(conclusion_seeds, "conclusion", "left")
             .where("_p or _c")
             .select(F.array("premise_item").alias("premise"), "conclusion", "confidence_estimate", "buyers_estimate"))
+
+
+def significant_rules(spark: SparkSession, source_dir: str, max_false_share: float = 0.05) -> DataFrame:
+    """if_bought, then_also, confidence, buyers, log10_p of the kept rules that chance does not explain.
+
+    All pairs of products count as tested, not only those with a seed, so every pair is mined.
+    """
+    m = mine(read_sources(spark, source_dir), RuleParams(min_support=0), keep_pairs=True)
+    kept = kept_from_counts(m.stats.drop("is_seed"), m.pairs, DEFAULTS)[1].select(
+        F.col("premise")[0].alias("if_bought"), F.col("conclusion").alias("then_also"), "confidence")
+    n_baskets = m.items.select("CustomerID").distinct().count()
+    found = significant_pairs(m.pairs, m.stats, n_baskets, max_false_share)
+    return (kept.withColumn("a", F.least("if_bought", "then_also")).withColumn("b", F.greatest("if_bought", "then_also"))
+            .join(found, ["a", "b"]).select("if_bought", "then_also", "confidence", "buyers", "log10_p"))
