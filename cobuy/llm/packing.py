@@ -13,7 +13,9 @@ import zlib
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,16 +76,14 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 2048, end
     spark = docs.sparkSession
     definition = share_tokenizer(spark, tokenizer_path)
     end = end_id.to_bytes(4, "little")
-    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "_window", "_at"]
-
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import numpy as np
-
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows, task = OpenWindows(window, open_windows), _task_number()
         last: dict[int, list[tuple]] = {}  # pieces of windows that are still open
+        batch = None
         for batch in batches:
-            docs_left = iter(batch["doc_id"])
-            for texts in chunks(batch["_text"]):  # handed on a few at a time, as ids take as much room as the texts
+            docs_left = (doc.as_py() for doc in batch.column(0))
+            # Texts become Python strings a few at a time, and their pieces are handed on before the next ones.
+            for texts in chunks(text.as_py() for text in batch.column(1)):
                 for doc, ids in zip(itertools.islice(docs_left, len(texts)), encoder(definition.value).encode(texts)):
                     ids += end
                     total = len(ids) // 4
@@ -91,21 +91,28 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 2048, end
                         part = ids[4 * start:4 * (start + window)]
                         number, at = windows.place(len(part) // 4)
                         piece = (doc, start, len(part) // 4, zlib.crc32(part), total, task + number, at)
-                        last.setdefault(number, []).append(piece + ((np.frombuffer(part, "<i4"),) if with_ids else ()))
+                        last.setdefault(number, []).append(piece + (part,) * with_ids)
                 is_open = windows.still_open()
-                yield frame([piece for n in [n for n in last if n not in is_open] for piece in last.pop(n)], False)
-        yield frame([piece for pieces in last.values() for piece in pieces], True)
-
-    def frame(pieces: list[tuple], is_open: bool) -> pd.DataFrame:
-        out = pd.DataFrame(pieces, columns=columns + ["ids"] * with_ids)
-        out.insert(len(columns), "_open", is_open)
-        return out
+                closed = [piece for n in [n for n in last if n not in is_open] for piece in last.pop(n)]
+                yield table(closed, False, batch.schema.types[0])
+        if batch is not None:
+            yield table([piece for pieces in last.values() for piece in pieces], True, batch.schema.types[0])
+
+    def table(pieces: list[tuple], is_open: bool, id_type: pa.DataType) -> pa.RecordBatch:
+        doc_ids, *numbers = zip(*pieces) if pieces else [()] * (7 + with_ids)
+        columns = [pa.array(doc_ids, id_type), *(pa.array(n, pa.int64()) for n in numbers[:6]),
+                   pa.array([is_open] * len(pieces), pa.bool_())]
+        if with_ids:
+            ends = np.cumsum([0, *numbers[1]], dtype=np.int32)
+            columns.append(pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(numbers[6]), "<i4")))
+        return pa.RecordBatch.from_arrays(columns, names)
 
     kind = docs.schema[id_col].dataType.simpleString()
     schema = PIECE_SCHEMA.format(id=kind, ids=", ids array<int>" if with_ids else "")
+    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "_window", "_at", "_open"] + ["ids"] * with_ids
     # Written once: window numbers depend on which rows a task read, so later steps must not recompute them.
     pieces = materialise(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("_text"))
-                         .mapInPandas(pack, schema))
+                         .mapInArrow(pack, schema))
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         windows, task = OpenWindows(window, MERGE_ROWS), _task_number() + (1 << 39)
