@@ -25,12 +25,13 @@ from itertools import groupby
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cobuy.llm.corpus import broadcast_if_small, read_table
 from cobuy.llm.graph import connected_components
-from cobuy.llm.words import Words, chunks, mix, split_words
+from cobuy.llm.words import Words, arrow_chunks, chunks, mix, split_words
 from cobuy.session import materialise
 
 #: Sets of one gathering that a task joins with each other or with as many others.
@@ -199,30 +200,32 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     """
     id_type = docs.schema[id_col].dataType.simpleString()
 
-    def sets_of(batch: pd.DataFrame) -> Iterator[np.ndarray]:
-        return (s for texts in chunks(batch["_text"]) for s in shingle_sets(split_words(texts), len(texts), words))
+    def sets_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        return (s for texts in arrow_chunks(batch.column("_text")) for s in shingle_sets(split_words(texts), len(texts), words))
 
-    def fingerprints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(len(s), set_id(s), histogram(s)) for s in sets_of(batch)]
             sizes, numbers, counts = zip(*found) if found else ((), (), ())
-            yield pd.DataFrame({"n_shingles": sizes, "_set": pd.array(numbers, "Int64"), "_counts": counts, "_id": batch["_id"]})
+            yield pa.RecordBatch.from_pydict({"n_shingles": pa.array(sizes, pa.int64()), "_set": pa.array(numbers, pa.int64()),
+                                              "_counts": pa.array(counts, pa.binary()), "_id": batch.column("_id")})
 
-    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(set_id(s), part_keys(s, percent)) for s in sets_of(batch)]
-            yield pd.DataFrame({"_set": pd.array([number for number, _ in found], "Int64"), "_keys": [k for _, k in found],
-                                "_id": batch["_id"]})
+            yield pa.RecordBatch.from_pydict({"_set": pa.array([number for number, _ in found], pa.int64()),
+                                              "_keys": pa.array([k for _, k in found], pa.list_(pa.int64())),
+                                              "_id": batch.column("_id")})
 
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-    prints = materialise(rows.mapInPandas(fingerprints, f"n_shingles long, _set long, _counts binary, _id {id_type}"))
+    prints = materialise(rows.mapInArrow(fingerprints, f"n_shingles long, _set long, _counts binary, _id {id_type}"))
     # Of equal sets only the first is spread by its keys; the others are found by their ids, without moving any keys.
     usable = prints.where("_set is not null and _id is not null")
     shared = usable.groupBy("_set").agg(F.min("_id").alias("_first"), F.count("*").alias("_n")).where("_n > 1")
     spare = materialise(usable.select("_set", "_id").join(broadcast_if_small(materialise(shared)), "_set")
                         .where("_id > _first").select("_set", "_id"))
     # Keys take more room than the texts, so they are made when they are dealt out and never stored.
-    spread = (rows.where("_id is not null").mapInPandas(keys, f"_set long, _keys array<long>, _id {id_type}").where("_set is not null")
+    spread = (rows.where("_id is not null").mapInArrow(keys, f"_set long, _keys array<long>, _id {id_type}").where("_set is not null")
               .join(broadcast_if_small(spare), ["_set", "_id"], "left_anti").select("_set", F.explode("_keys").alias("_key")))
     same_part = Window.partitionBy("_key")
     gathered = materialise(

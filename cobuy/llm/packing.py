@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cobuy.llm.corpus import broadcast_if_small, read_table
 from cobuy.llm.tokens import encoder, share_tokenizer, tokenizer_file
-from cobuy.llm.words import chunks
+from cobuy.llm.words import arrow_chunks
 from cobuy.session import materialise
 
 PIECE_SCHEMA = ("doc_id {id}, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -83,7 +83,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 2048, end
         for batch in batches:
             docs_left = (doc.as_py() for doc in batch.column(0))
             # Texts become Python strings a few at a time, and their pieces are handed on before the next ones.
-            for texts in chunks(text.as_py() for text in batch.column(1)):
+            for texts in arrow_chunks(batch.column(1)):
                 for doc, ids in zip(itertools.islice(docs_left, len(texts)), encoder(definition.value).encode(texts)):
                     ids += end
                     total = len(ids) // 4

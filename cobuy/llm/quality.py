@@ -12,12 +12,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobuy.llm.corpus import read_table
 from cobuy.llm.linear import descend, sigmoid
-from cobuy.llm.words import SPACE, chunks, mix, split_words
+from cobuy.llm.words import SPACE, arrow_chunks, chunks, mix, split_words
 
 #: Each rule: (measure, good up to, bad from); between the two it does not vote.
 #: Measures are shares of a text's words, or of its bytes where the name says so.
@@ -128,15 +129,15 @@ def fit_quality(docs: DataFrame, text_col: str = "text", id_col: str | None = No
     texts = rows.select("text")
     base = 3 ** np.arange(len(RULES))
 
-    def patterns(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(3 ** len(RULES), np.int64)
         for batch in batches:
-            for part in chunks(batch["text"]):
+            for part in arrow_chunks(batch.column(0)):
                 total += np.bincount(votes(*measure(part)[:2]) @ base, minlength=len(total))
         seen = np.flatnonzero(total)
-        yield pd.DataFrame({"pattern": seen, "n": total[seen]})
+        yield pa.RecordBatch.from_pydict({"pattern": seen, "n": total[seen]})
 
-    seen = texts.mapInPandas(patterns, "pattern long, n long").groupBy("pattern").agg(F.sum("n").alias("n")).toPandas()
+    seen = texts.mapInArrow(patterns, "pattern long, n long").groupBy("pattern").agg(F.sum("n").alias("n")).toPandas()
     if not len(seen):
         return np.zeros(BUCKETS + 1)
     model = estimate_accuracies(seen["pattern"].to_numpy()[:, None] // base % 3, seen["n"].to_numpy(float))
@@ -165,11 +166,11 @@ def quality(spark: SparkSession, weights: np.ndarray, text: Column | str) -> Col
     """The probability that a text is good; whole texts are read, and null counts as empty."""
     shared = spark.sparkContext.broadcast(weights)
 
-    @F.pandas_udf("double")
-    def score(column: pd.Series) -> pd.Series:
+    @F.arrow_udf("double")
+    def score(column: pa.Array) -> pa.Array:
         w = shared.value
-        scores = [sigmoid(measure(texts)[2] @ w[:BUCKETS] + w[BUCKETS]) for texts in chunks(column)]
-        return pd.Series(np.concatenate(scores) if scores else np.zeros(0))
+        scores = [sigmoid(measure(texts)[2] @ w[:BUCKETS] + w[BUCKETS]) for texts in arrow_chunks(column)]
+        return pa.array(np.concatenate(scores) if scores else np.zeros(0))
 
     return score(text)
 

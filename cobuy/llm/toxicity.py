@@ -13,12 +13,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobuy.llm.corpus import broadcast_if_small, fold, read_table
 from cobuy.llm.linear import descend, sigmoid
-from cobuy.llm.words import NO_LETTER, chunks, split_words
+from cobuy.llm.words import NO_LETTER, arrow_chunks, chunks, split_words
 from cobuy.session import materialise
 
 #: Names of groups of people; a name is swapped for the next one in its list.
@@ -164,14 +165,14 @@ def toxicity(spark: SparkSession, weights: np.ndarray, text: Column | str) -> Co
     """The score of a text column, 0 to 1; whole texts are read, and null counts as empty."""
     shared = spark.sparkContext.broadcast(weights.astype(np.float32))
 
-    @F.pandas_udf("double")
-    def score(column: pd.Series) -> pd.Series:
+    @F.arrow_udf("double")
+    def score(column: pa.Array) -> pa.Array:
         w = shared.value.astype(float)
         scores = []
-        for texts in chunks(column):
+        for texts in arrow_chunks(column):
             doc, bucket = features(texts, w[:BUCKETS] != 0)
             scores.append(sigmoid(w[BUCKETS] + np.bincount(doc, w[bucket], len(texts))))
-        return pd.Series(np.concatenate(scores) if scores else np.zeros(0))
+        return pa.array(np.concatenate(scores) if scores else np.zeros(0))
 
     return score(text)
 

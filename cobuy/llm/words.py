@@ -11,6 +11,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 #: Bytes of text hashed at once; a longer text forms a chunk of its own.
 CHUNK_BYTES = 1 << 20
@@ -78,6 +79,11 @@ def split_words(texts: Sequence[str], separators: np.ndarray = SPACE, lower: boo
     return Words(data, start, end, np.repeat(np.arange(len(texts)), np.diff(first)), first, sums)
 
 
+def arrow_chunks(column: pa.Array) -> Iterator[list[str]]:
+    """``chunks`` of an Arrow column; only the texts of one chunk are Python strings at a time."""
+    return chunks(text.as_py() for text in column)
+
+
 def chunks(texts: Iterable[str | None], limit: int = CHUNK_BYTES) -> Iterator[list[str]]:
     """Consecutive texts in lists of about ``limit`` characters; null counts as empty."""
     part: list[str] = []
