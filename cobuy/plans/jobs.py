@@ -24,6 +24,7 @@ from cobuy.operators import prepare as P
 from cobuy.operators import quality as Q
 from cobuy.operators import recommend as S
 from cobuy.operators import rules as R
+from cobuy.operators.bundles import largest_common_sets
 from cobuy.operators.components import linked_groups
 from cobuy.operators.growth import kept_from_counts
 from cobuy.operators.ranking import top_n
@@ -225,6 +226,11 @@ def product_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return groups.join(sizes, "group_id").select(F.col("item").alias("ProductID"), "group_id", "n_products")
 
 
+def product_bundles(spark: SparkSession, source_dir: str, min_share: float = 0.02) -> DataFrame:
+    """products, n_products, buyers: the largest sets that at least ``min_share`` of all baskets hold, to plan bundles."""
+    return largest_common_sets(B.basket_items(P.purchases(read_sources(spark, source_dir))), min_share)
+
+
 def rule_texts(kept: DataFrame) -> DataFrame:
     """Kept rules with their published text columns if_bought and then_also."""
     return kept.select(premise_text(F.col("premise")).alias("if_bought"),
