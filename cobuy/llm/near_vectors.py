@@ -1,10 +1,10 @@
 """Near-duplicate vectors by an exact range join in metric space.
 
 On unit vectors a cosine bound is a bound on distance, so the triangle
-inequality applies.  Every vector belongs to the cell of its nearest pivot.  A
-neighbour within distance r of a vector in a cell is at most 2r further from that cell's
-pivot than from its own, so vectors are copied to the cells within that margin
-and each cell is joined without any other.
+inequality applies.  Every vector belongs to the cell of its nearest pivot.  The
+way from a vector to any member of another cell crosses the plane midway between the two
+pivots, so a vector is copied to that cell only if this plane is within reach.  A cell then
+compares its members with each other and with the copies, without any other cell.
 """
 
 from __future__ import annotations
@@ -22,10 +22,12 @@ from cobuy.llm.graph import connected_components
 from cobuy.llm.vectors import as_matrix, is_complete
 from cobuy.session import materialise
 
-#: Vectors for each pivot, and the most pivots; they are broadcast, so their number is bounded.
+#: Vectors for each pivot.  Pivots are broadcast, so their number has a bound; larger tables get larger cells.
 CELL_ROWS = 20_000
-MOST_PIVOTS = 256
-#: Vectors of a cell that a task compares with each other or with as many others.
+MOST_PIVOTS = 65_536
+#: Distances to pivots that a task holds at a time.
+DISTANCES = 2_000_000
+#: Members of a cell that a task compares with as many vectors of that cell.
 BLOCK_ROWS = 2048
 
 
@@ -35,16 +37,28 @@ def _unit(vectors) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _spread(linked: np.ndarray) -> np.ndarray:
-    """The first row that links connect each row to, from a symmetric matrix of links."""
-    root = np.full(len(linked), -1)
-    for i in range(len(linked)):
-        if root[i] < 0:
-            root[i], front = i, np.array([i])
+def _spread(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first row that links connect each row and each column to; -1 for columns without a link."""
+    rows, columns = np.full(linked.shape[0], -1), np.full(linked.shape[1], -1)
+    for i in range(len(rows)):
+        if rows[i] < 0:
+            rows[i], front = i, np.array([i])
             while len(front):
-                front = np.flatnonzero(linked[front].any(axis=0) & (root < 0))
-                root[front] = i
-    return root
+                met = np.flatnonzero(linked[front].any(axis=0) & (columns < 0))
+                columns[met] = i
+                front = np.flatnonzero(linked[:, met].any(axis=1) & (rows < 0))
+                rows[front] = i
+    return rows, columns
+
+
+def copies_to_cells(unit: np.ndarray, pivots: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, cell, and whether it is the row's own, for each cell with members that may lie within ``reach`` of a row."""
+    square = np.maximum(0, 2 - 2 * unit @ pivots.T)
+    home = square.argmin(axis=1)
+    apart = np.sqrt(np.maximum(0, 2 - 2 * pivots[home] @ pivots.T))
+    # Both sides are the distance to the plane between two pivots, times twice the distance of the pivots.
+    row, cell = np.nonzero(square - square.min(axis=1, keepdims=True) <= 2 * reach * apart + 1e-9)
+    return row, cell, home[row] == cell
 
 
 def near_vector_groups(vectors: DataFrame, cosine: float = 0.98, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -76,38 +90,44 @@ def near_vector_groups(vectors: DataFrame, cosine: float = 0.98, id_col: str = "
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for size, part in batch.groupby("_size"):
-                unit = _unit(part["_vector"])
-                distance = np.sqrt(np.maximum(0, 2 - 2 * unit @ shared.value[size].T))
-                home = distance.argmin(axis=1)
-                row, cell = np.nonzero(distance <= distance.min(axis=1, keepdims=True) + 2 * reach)
-                out = part.iloc[row].drop(columns="_vector")
-                yield out.assign(_cell=cell, _home=home[row] == cell, _unit=[u.tobytes() for u in unit[row]])
+            for size, rows in batch.groupby("_size"):
+                step = max(1, DISTANCES // len(shared.value[size]))
+                for part in (rows.iloc[i:i + step] for i in range(0, len(rows), step)):
+                    unit = _unit(part["_vector"])
+                    row, cell, home = copies_to_cells(unit, shared.value[size], reach)
+                    out = part.iloc[row].drop(columns="_vector")
+                    yield out.assign(_cell=cell, _home=home, _unit=[u.tobytes() for u in unit[row]])
 
     id_type = vectors.schema[id_col].dataType.simpleString()
     label_type = vectors.schema[label_col].dataType.simpleString()
     cells = materialise(distinct.mapInPandas(assign, f"_label {label_type}, _id {id_type}, _copies long, _size int, "
                                              "_cell int, _home boolean, _unit binary"))
     key = ["_label", "_size", "_cell"]
-    blocks = cells.groupBy(*key).agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("_blocks"))
-    tasks = (cells.join(blocks, key).withColumn("_block", F.pmod(F.xxhash64("_id"), "_blocks").cast("int"))
-             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-             .withColumn("_a", F.least("_block", "_other")).withColumn("_b", F.greatest("_block", "_other")))
+    count_blocks = lambda rows: F.ceil(rows / BLOCK_ROWS).cast("int")
+    blocks = (cells.groupBy(*key).agg(count_blocks(F.count_if("_home")).alias("_member_blocks"),
+                                      count_blocks(F.count("*")).alias("_blocks")).where("_member_blocks > 0"))
+    placed = cells.join(blocks, key)
+    block_of = lambda n: F.pmod(F.xxhash64("_id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    # Each task compares one block of a cell's members with one block of all that the cell holds.
+    tasks = (placed.where("_home").withColumn("_member", F.lit(True))
+             .withColumn("_a", block_of("_member_blocks")).withColumn("_b", every("_blocks"))
+             .unionByName(placed.withColumn("_member", F.lit(False))
+                          .withColumn("_a", every("_member_blocks")).withColumn("_b", block_of("_blocks"))))
 
     def join(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values("_id", ignore_index=True)
-        unit = np.stack([np.frombuffer(u) for u in part["_unit"]])
-        linked = unit @ unit.T >= cosine
-        root = _spread(linked)
-        # Links inside a block are counted by the task that joins the block with itself.
-        block = part["_block"].to_numpy()
-        if part["_a"][0] != part["_b"][0]:
-            linked &= block[:, None] != block[None, :]
-        else:
-            np.fill_diagonal(linked, False)
-        # A vector's home cell holds all of its neighbours, so links are counted there alone.
-        links = np.where(part["_home"], linked @ part["_copies"].to_numpy(), 0)
-        return pd.DataFrame({"_id": part["_id"], "_links": links, "_root": part["_id"].to_numpy()[root]})
+        members, others = part[part["_member"]], part[~part["_member"]]
+        if members.empty or others.empty:
+            return pd.DataFrame({"_id": members["_id"], "_links": 0, "_root": members["_id"]})
+        left, right = (np.stack([np.frombuffer(u) for u in side["_unit"]]) for side in (members, others))
+        ids, other_ids = members["_id"].to_numpy(), others["_id"].to_numpy()
+        linked = (left @ right.T >= cosine) & (ids[:, None] != other_ids[None, :])
+        root, other_root = _spread(linked)
+        met = other_root >= 0
+        # A vector's own cell holds all of its neighbours, so its links are counted there alone.
+        return pd.DataFrame({"_id": np.concatenate([ids, other_ids[met]]),
+                             "_links": np.concatenate([linked @ others["_copies"].to_numpy(), np.zeros(met.sum(), np.int64)]),
+                             "_root": ids[np.concatenate([root, other_root[met]])]})
 
     found = materialise(tasks.groupBy(*key, "_a", "_b").applyInPandas(join, f"_id {id_type}, _links long, _root {id_type}"))
     links = found.groupBy("_id").agg(F.sum("_links").alias("_links"))

@@ -48,6 +48,23 @@ def test_near_vectors_equal_comparing_all_pairs(spark, vectors, monkeypatch, cel
     assert near_vectors.near_vector_groups(vectors.limit(0)).count() == 0
 
 
+def test_cells_hold_every_neighbour_and_few_pairs():
+    """Clustered vectors: no pair within reach is missed, and most pairs are never compared."""
+    rng = np.random.default_rng(3)
+    unit = np.repeat(rng.normal(size=(40, 16)), 25, axis=0) + 0.1 * rng.normal(size=(1000, 16))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    row, cell, own = near_vectors.copies_to_cells(unit, unit[::25], 0.2)
+    holds = np.zeros((1000, 40), bool)
+    holds[row, cell] = True
+    home = np.zeros(1000, int)
+    home[row[own]] = cell[own]
+    assert own.sum() == 1000
+    compared = holds[:, home].T  # member, vector held by the member's cell
+    near = unit @ unit.T >= 0.98
+    assert near.sum() > 2000 and compared[near].all()
+    assert compared.mean() < 0.2
+
+
 @pytest.mark.parametrize("leaf,block", [(256, 16_384), (8, 20)])
 def test_top_k_equals_scoring_everything(vectors, monkeypatch, leaf, block):
     monkeypatch.setattr(top_k, "LEAF_ROWS", leaf)
