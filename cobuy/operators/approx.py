@@ -19,11 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobuy.operators import baskets as B
+from cobuy.operators.itemsets import dealt_pairs, product_codes, product_table
 from cobuy.session import materialise
 
 HASH_RANGE = 1 << 62
-#: Products of a basket that one part of it may hold.
-BASKET_PART = 1000
 
 
 def product_buyer_sketches(purchases: DataFrame, key: str = "CustomerID", item: str = "ProductID",
@@ -71,27 +70,27 @@ def sketch_pair_buyers(pairs: DataFrame, sketches: DataFrame, item: str = "Produ
             .drop("_sa", "_sb"))
 
 
-def sampled_confidences(items: DataFrame, buyers_per_premise: int, key: str = "CustomerID",
-                        item: str = "ProductID") -> DataFrame:
+def sampled_confidences(items: DataFrame, stats: DataFrame, buyers_per_premise: int, both_ways: bool = True,
+                        key: str = "CustomerID", item: str = "ProductID") -> DataFrame:
     """(premise_item, conclusion, confidence_estimate, buyers_estimate) from a sample of each premise's buyers.
 
-    A product keeps the buyers whose hash lies below ``buyers_per_premise``
-    over its number of buyers, so about that many remain however large the data
-    grow, and products with fewer buyers are exact.  A confidence c has a
-    standard error of sqrt(c (1 - c) / buyers_per_premise) or less.
+    ``stats``: buyers and ``is_seed`` of each product; a rule needs a seed on one side.  A product keeps the buyers
+    whose hash lies below ``buyers_per_premise`` over its number of buyers, so about that many remain however large
+    the data grow, and products with fewer buyers are exact.  A confidence c has a standard error of
+    sqrt(c (1 - c) / buyers_per_premise) or less.  Without ``both_ways`` each pair of products comes once, with the
+    rarer one as premise, whose sample tells most about the buyers of both.
     """
-    buyers = items.groupBy(F.col(item).alias("premise_item")).agg(F.count("*").alias("_buyers"))
+    codes = product_codes(stats, item)
     place = F.pmod(F.xxhash64(key), F.lit(HASH_RANGE)) / float(HASH_RANGE)
-    held = materialise(items.select(key, F.col(item).alias("premise_item")).join(buyers, "premise_item")
-                       .where(place * F.col("_buyers") <= buyers_per_premise).select(key, "premise_item"))
-    sampled = held.groupBy("premise_item").agg(F.count("*").alias("_sampled"))
-    # Large baskets are split by premise; their items are repeated for each part.
-    parts = B.basket_sizes(items, key).select(key, F.ceil(F.col("n_items") / BASKET_PART).cast("int").alias("_parts"))
-    left = held.join(parts, key).withColumn("_part", F.pmod(F.xxhash64("premise_item"), "_parts").cast("int"))
-    right = items.join(parts, key).select(
-        key, F.col(item).alias("conclusion"), F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part"))
-    return (left.join(right, [key, "_part"]).where(F.col("premise_item") != F.col("conclusion"))
-            .groupBy("premise_item", "conclusion").agg(F.count("*").alias("_both"))
-            .join(sampled, "premise_item").join(buyers, "premise_item")
+    drawn = materialise(items.join(product_table(codes, item, "buyers"), item).select(
+        key, item, (place * F.col("buyers") <= buyers_per_premise).cast("int").alias("_drawn")))
+    sampled = drawn.groupBy(item).agg(F.sum("_drawn").alias("_sampled"))
+    known = materialise(codes.join(sampled, item).select("_code", item, "buyers", "is_seed", "_sampled"))
+    both = (dealt_pairs(drawn, codes, key, item, owner="_drawn", both_ways=both_ways)
+            .groupBy("part", "a", "b").agg(F.count(F.lit(1)).alias("_both")))
+    premise = product_table(known, F.col("_code").alias("a"), F.col(item).alias("premise_item"), "buyers", "_sampled",
+                            F.col("is_seed").alias("_p"))
+    conclusion = product_table(known, F.col("_code").alias("b"), F.col(item).alias("conclusion"), F.col("is_seed").alias("_c"))
+    return (both.join(premise, "a").join(conclusion, "b").where("_p = 1 or _c = 1")
             .select("premise_item", "conclusion", (F.col("_both") / F.col("_sampled")).alias("confidence_estimate"),
-                    (F.col("_both") * F.col("_buyers") / F.col("_sampled")).alias("buyers_estimate")))
+                    (F.col("_both") * F.col("buyers") / F.col("_sampled")).alias("buyers_estimate")))

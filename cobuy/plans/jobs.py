@@ -480,9 +480,11 @@ def approx_top_pairs(spark: SparkSession, source_dir: str, n: int = 20, buyers_p
     theta-sketch intersections.
     """
     purchases_df = P.purchases(read_sources(spark, source_dir))
-    rules = A.sampled_confidences(B.basket_items(purchases_df), buyers_per_premise)
-    pairs = (rules.groupBy(F.least("premise_item", "conclusion").alias("a"), F.greatest("premise_item", "conclusion").alias("b"))
-             .agg(F.avg("buyers_estimate").alias("_sampled")))
+    items = materialise(B.basket_items(purchases_df))
+    stats = B.product_stats(items).withColumn("is_seed", F.lit(1))
+    pairs = A.sampled_confidences(items, stats, buyers_per_premise, both_ways=False).select(
+        F.least("premise_item", "conclusion").alias("a"), F.greatest("premise_item", "conclusion").alias("b"),
+        F.col("buyers_estimate").alias("_sampled"))
     candidates = top_n(pairs, n * candidates_per_result, (F.desc("_sampled"), F.asc("a"), F.asc("b")))
     scored = A.sketch_pair_buyers(candidates.select("a", "b"), A.product_buyer_sketches(purchases_df))
     return top_n(scored, n, (F.desc("buyers_estimate"), F.asc("a"), F.asc("b"))).select(
@@ -497,13 +499,8 @@ def approx_rule_confidence_sketch(spark: SparkSession, source_dir: str, buyers_p
     confidence of 10 / ``buyers_per_premise``.
     """
     items = materialise(B.basket_items(P.purchases(read_sources(spark, source_dir))))
-    seeds = materialise(I.flag_seeds(B.product_stats(items)).where("is_seed = 1").select("ProductID"))
-    rules = A.sampled_confidences(items, buyers_per_premise)
-    premise_seeds = seeds.select(F.col("ProductID").alias("premise_item"), F.lit(True).alias("_p"))
-    conclusion_seeds = seeds.select(F.col("ProductID").alias("conclusion"), F.lit(True).alias("_c"))
-    return (rules.join(premise_seeds, "premise_item", "left").join(conclusion_seeds, "conclusion", "left")
-            .where("_p or _c")
-            .select(F.array("premise_item").alias("premise"), "conclusion", "confidence_estimate", "buyers_estimate"))
+    return A.sampled_confidences(items, I.flag_seeds(B.product_stats(items)), buyers_per_premise).select(
+        F.array("premise_item").alias("premise"), "conclusion", "confidence_estimate", "buyers_estimate")
 
 
 def significant_rules(spark: SparkSession, source_dir: str, max_false_share: float = 0.05) -> DataFrame:
