@@ -7,14 +7,14 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobuy.functions.fractions import ratio, ratio_above
 from cobuy.functions.text import parse_published_time
 from cobuy.operators import baskets as B
 from cobuy.operators import prepare as P
-from cobuy.operators.itemsets import flagged_pairs
+from cobuy.operators.itemsets import dealt_pairs, product_codes, product_table
 from cobuy.operators.outcome import rule_outcomes
 from cobuy.operators.recommend import customer_suggestions
 from cobuy.operators.similar import most_bought_missing, product_neighbours, similar_suggestions
@@ -110,29 +110,30 @@ def crossfold_confidence(spark: SparkSession, source_dir: str, n_folds: int = 5,
     follow by subtraction, so no fold is mined on its own.
     """
     lines = P.purchase_lines(read_sources(spark, source_dir), params).select("CustomerID", "ProductID", F.lit(1).alias("Quantity"))
-    items = materialise(B.basket_items(lines))
-    folds, fold = range(n_folds), F.pmod(F.col("CustomerID"), F.lit(n_folds))
+    items = materialise(B.basket_items(lines).withColumn("fold", F.pmod(F.col("CustomerID"), F.lit(n_folds))))
+    folds, fold = range(n_folds), F.col("fold")
     per_fold = lambda value: F.array(*(F.coalesce(F.sum(F.when(fold == f, value)), F.lit(0)) for f in folds))
-    without = lambda counts, f: F.aggregate(counts, F.lit(0).cast("bigint"), lambda total, c: total + c) - counts[f]
-    stats = items.groupBy("ProductID").agg(per_fold(F.col("lines")).alias("lines"), per_fold(F.lit(1)).alias("buyers"))
-    seeds = F.array(*(without(F.col("lines"), f) > params.min_support for f in folds))
-    stats = materialise(stats.withColumn("seeds", seeds).withColumn("_code", F.monotonically_increasing_id()))
-    coded = items.join(stats.select("ProductID", "_code", F.exists("seeds", lambda s: s).cast("int").alias("is_seed")), "ProductID")
-    pairs = (flagged_pairs(coded.select("CustomerID", F.col("_code").alias("ProductID"), "is_seed"))
-             .groupBy("a", "b").agg(per_fold(F.lit(1)).alias("both")))
+    without = lambda total, counts: F.array(*(F.col(total) - F.col(counts)[f] for f in folds))
+    stats = items.groupBy("ProductID").agg(per_fold(F.col("lines")).alias("_lines"), F.sum("lines").alias("_all_lines"),
+                                           per_fold(F.lit(1)).alias("in_fold"), F.count(F.lit(1)).alias("buyers"))
+    stats = stats.withColumn("seeds", F.transform(without("_all_lines", "_lines"), lambda n: n > params.min_support))
+    stats = product_codes(stats.withColumn("others", without("buyers", "in_fold"))
+                          .withColumn("is_seed", F.exists("seeds", lambda s: s).cast("int")).drop("_lines", "_all_lines"))
+    pairs = (dealt_pairs(items, stats, basket_columns=("fold",)).groupBy("part", "a", "b")
+             .agg(per_fold(F.lit(1)).alias("both"), F.count(F.lit(1)).alias("all_both")))
     rules = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("p"), F.col("b").alias("c")),
-                                           F.struct(F.col("b").alias("p"), F.col("a").alias("c")))).alias("_r"), "both")
-    side = lambda name, text: stats.select(F.col("_code").alias(name), F.col("ProductID").alias(text),
-                                           F.col("buyers").alias(f"{name}_buyers"), F.col("seeds").alias(f"{name}_seeds"))
-    scored = rules.select("_r.*", "both").join(side("p", "if_bought"), "p").join(side("c", "then_also"), "c")
+                                           F.struct(F.col("b").alias("p"), F.col("a").alias("c")))).alias("_r"), "both", "all_both")
+    premise = product_table(stats, F.col("_code").alias("p"), F.col("ProductID").alias("if_bought"), "buyers", "in_fold", "others",
+                            F.col("seeds").alias("p_seeds"))
+    conclusion = product_table(stats, F.col("_code").alias("c"), F.col("ProductID").alias("then_also"), F.col("seeds").alias("c_seeds"))
+    scored = rules.select("_r.*", "both", "all_both").join(premise, "p").join(conclusion, "c")
     kept = [(F.col("p_seeds")[f] | F.col("c_seeds")[f])
-            & ratio_above(without(F.col("both"), f), without(F.col("p_buyers"), f), params.min_confidence) for f in folds]
-    tested = lambda counts: sum((F.when(F.col("_kept")[f], counts[f]).otherwise(0) for f in folds), F.lit(0).cast("bigint"))
-    total = lambda counts: F.aggregate(counts, F.lit(0).cast("bigint"), lambda sum_, c: sum_ + c)
-    return (scored.withColumn("_kept", F.array(*kept)).where(F.exists("_kept", lambda k: k))
+            & ratio_above(F.col("all_both") - F.col("both")[f], F.col("others")[f], params.min_confidence) for f in folds]
+    tested = lambda counts: sum((F.when(F.col("_kept")[f], F.col(counts)[f]).otherwise(0) for f in folds), F.lit(0).cast("bigint"))
+    return (scored.where(reduce(Column.__or__, kept)).withColumn("_kept", F.array(*kept))
             .select("if_bought", "then_also", F.size(F.filter("_kept", lambda k: k)).alias("n_kept"),
-                    tested(F.col("p_buyers")).alias("buyers"), tested(F.col("both")).alias("correct"),
-                    ratio(total(F.col("both")), total(F.col("p_buyers"))).alias("full_confidence"))
+                    tested("in_fold").alias("buyers"), tested("both").alias("correct"),
+                    ratio(F.col("all_both"), F.col("buyers")).alias("full_confidence"))
             .select("if_bought", "then_also", "n_kept", "buyers", "correct",
                     ratio(F.col("correct"), F.col("buyers")).alias("test_confidence"), "full_confidence"))
 
