@@ -7,9 +7,10 @@ suggesting costs neighbours x basket items, whatever the number of product pairs
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cobuy.operators.itemsets import dealt_pairs, product_table
 from cobuy.operators.ranking import number_rows, top_n_per_group
 from cobuy.session import materialise
 
@@ -32,6 +33,24 @@ def product_neighbours(pairs: DataFrame, stats: DataFrame, neighbours: int = 10,
     return top_n_per_group(both, item, neighbours, (F.desc("similarity"), F.asc("neighbour"))).drop("rank")
 
 
+def basket_neighbours(items: DataFrame, stats: DataFrame, neighbours: int = 10, key: str = "CustomerID",
+                      item: str = "ProductID") -> DataFrame:
+    """What ``product_neighbours`` gives for all pairs of the baskets that hold a seed, without a table of these pairs.
+
+    ``items``: distinct (key, item) rows; ``stats``: buyers, ``is_seed`` and ``_code`` of each product.  Pairs are
+    made both ways, so that all pairs of a product are in one task and only its neighbours leave it.
+    """
+    side = lambda code, name, n: product_table(stats, F.col("_code").alias(code), F.col(item).alias(name), F.col("buyers").alias(n),
+                                               F.col("is_seed").alias(f"_{code}"))
+    pairs = dealt_pairs(items.withColumn("_any", F.lit(1)), stats, key, item, owner="_any", both_ways=True)
+    rated = (pairs.groupBy("part", "a", "b").agg(F.count(F.lit(1)).alias("_both"))
+             .join(side("a", item, "_na"), "a").join(side("b", "neighbour", "_nb"), "b").where("_a = 1 or _b = 1")
+             .withColumn("similarity", F.col("_both") / F.sqrt(F.col("_na").cast("double") * F.col("_nb"))))
+    nearest = Window.partitionBy("part", "a").orderBy(F.desc("similarity"), F.asc("neighbour"))
+    return (rated.withColumn("_rank", F.row_number().over(nearest)).where(F.col("_rank") <= neighbours)
+            .select(item, "neighbour", "similarity"))
+
+
 def most_bought_missing(items: DataFrame, stats: DataFrame, n: int = 5, key: str = "CustomerID",
                         item: str = "ProductID") -> DataFrame:
     """(key, rank, item): for each basket the ``n`` products with the most buyers that it lacks.

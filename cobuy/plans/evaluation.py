@@ -17,7 +17,7 @@ from cobuy.operators import prepare as P
 from cobuy.operators.itemsets import dealt_pairs, product_codes, product_table
 from cobuy.operators.outcome import rule_outcomes
 from cobuy.operators.recommend import customer_suggestions
-from cobuy.operators.similar import most_bought_missing, product_neighbours, similar_suggestions
+from cobuy.operators.similar import basket_neighbours, most_bought_missing, similar_suggestions
 from cobuy.params import RuleParams
 from cobuy.plans.mining import Mined, mine
 from cobuy.session import fresh_dir, materialise
@@ -37,14 +37,13 @@ class TimeSplit:
     later: DataFrame
 
 
-def split_by_time(spark: SparkSession, source_dir: str, cutoff: datetime, params: RuleParams = RuleParams(),
-                  keep_pairs: bool = False) -> TimeSplit:
+def split_by_time(spark: SparkSession, source_dir: str, cutoff: datetime, params: RuleParams = RuleParams()) -> TimeSplit:
     """The split at ``cutoff``.  Sales without a date are on neither side."""
     src = read_sources(spark, source_dir)
     before = src.with_sales(src.sales_master.where(F.col("sale_date") < F.lit(cutoff)))
     after = src.with_sales(src.sales_master.where(F.col("sale_date") >= F.lit(cutoff)))
     later = materialise(P.purchase_lines(after, params).select("CustomerID", "ProductID").distinct())
-    return TimeSplit(mine(before, params, keep_pairs=keep_pairs), later)
+    return TimeSplit(mine(before, params), later)
 
 
 def hit_rate(suggestions: DataFrame, later: DataFrame) -> DataFrame:
@@ -68,7 +67,7 @@ def suggestion_hit_rate(spark: SparkSession, source_dir: str, cutoff: datetime =
 
 
 def _model_suggestions(history: Mined, n: int) -> DataFrame:
-    neighbours = materialise(product_neighbours(history.pairs, history.stats))
+    neighbours = materialise(basket_neighbours(history.items, history.stats))
     return materialise(similar_suggestions(history.items, neighbours, history.stats, n))
 
 
@@ -82,7 +81,7 @@ def _compared(split: TimeSplit, suggestions: DataFrame, n: int) -> DataFrame:
 
 def suggestion_methods(spark: SparkSession, source_dir: str, cutoff: datetime = DEFAULT_CUTOFF, n: int = 5) -> DataFrame:
     """method, n_suggested, n_evaluated, n_hits, hit_rate of the model, the rules and the most bought products."""
-    split = split_by_time(spark, source_dir, cutoff, keep_pairs=True)
+    split = split_by_time(spark, source_dir, cutoff)
     return _compared(split, _model_suggestions(split.history, n), n)
 
 
@@ -93,7 +92,7 @@ def learned_suggestions(spark: SparkSession, source_dir: str, cutoff: datetime =
     The hit rates of the model, the rules and the most bought products on later purchases are logged
     and written as Parquet to ``report_dir`` (a new folder by default).  They do not change the suggestions.
     """
-    split = split_by_time(spark, source_dir, cutoff, keep_pairs=True)
+    split = split_by_time(spark, source_dir, cutoff)
     suggestions = _model_suggestions(split.history, n)
     report_dir = report_dir or fresh_dir(spark, "suggestion-report")
     _compared(split, suggestions, n).coalesce(1).write.parquet(report_dir)

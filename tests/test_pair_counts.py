@@ -6,6 +6,9 @@ import re
 
 import pytest
 
+from cobuy.operators import baskets as B
+from cobuy.operators import itemsets as I
+from cobuy.operators.similar import basket_neighbours, product_neighbours
 from cobuy.plans import evaluation, jobs
 from test_plans import plan_text
 
@@ -15,3 +18,12 @@ from test_plans import plan_text
 def test_no_shuffle_by_pair(spark, golden_dir, job):
     moved_by = re.findall(r"Arguments: hashpartitioning\((.*)\), ", plan_text(job(spark, golden_dir)))
     assert moved_by and not [keys for keys in moved_by if re.search(r"\b(a|b|if_bought|premise_item|_a|_b)#", keys)]
+
+
+def test_neighbours_from_baskets_equal_those_from_pairs(spark):
+    rows = [(c, p, 1 + c % 2) for c in range(40) for i, p in enumerate("ABCDEFG") if (c * (i + 2)) % 5 < 3]
+    items = B.basket_items(spark.createDataFrame(rows, "CustomerID long, ProductID string, Quantity long"))
+    stats = I.product_codes(I.flag_seeds(B.product_stats(items)))
+    found = basket_neighbours(items, stats, 3).collect()
+    assert sorted(found) == sorted(product_neighbours(I.pair_itemsets(items, stats), stats, 3).collect())
+    assert len(found) == 21
