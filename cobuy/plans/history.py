@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cobuy.functions.fractions import ratio, ratio_above
 from cobuy.operators import prepare as P
-from cobuy.operators.itemsets import flagged_pairs
+from cobuy.operators.itemsets import dealt_pairs, product_codes, product_table
 from cobuy.params import RuleParams
 from cobuy.plans.publish import PREVIOUS_RUN_CUTOFF
 from cobuy.session import materialise
@@ -51,23 +51,22 @@ def kept_series(lines: DataFrame, n_runs: int, params: RuleParams = RuleParams()
         items.select("ProductID", F.inline("_lines")).select("ProductID", "run", F.lit(0).alias("buyers"), "lines"))
     by_run = bought.groupBy("ProductID", "run").agg(F.sum("buyers").alias("buyers"), F.sum("lines").alias("lines"))
     # The first run at which a product can seed: the number of runs before it is popular enough.
-    products = materialise(_running(by_run, ["ProductID"], ["buyers", "lines"], n_runs).select(
-        "ProductID", "buyers", F.size(F.filter("lines", lambda n: n <= params.min_support)).alias("seeds_from"))
-        .withColumn("_code", F.monotonically_increasing_id()))
-
-    coded = (items.join(products, "ProductID")
-             .select("CustomerID", F.col("_code").alias("ProductID"), "since", (F.col("seeds_from") < n_runs).cast("int").alias("is_seed")))
-    pairs = (flagged_pairs(coded, item_columns=("since",)).groupBy("a", "b", F.greatest("a_since", "b_since").alias("run"))
-             .agg(F.count(F.lit(1)).alias("_new")))
-    in_order = Window.partitionBy("a", "b").orderBy("run")
+    products = product_codes(_running(by_run, ["ProductID"], ["buyers", "lines"], n_runs).select(
+        "ProductID", F.col("buyers").cast("array<int>").alias("buyers"),
+        F.size(F.filter("lines", lambda n: n <= params.min_support)).alias("seeds_from"))
+        .withColumn("is_seed", (F.col("seeds_from") < n_runs).cast("int")))
+
+    pairs = (dealt_pairs(items, products, item_columns=("since",))
+             .groupBy("part", "a", "b", F.greatest("a_since", "b_since").alias("run")).agg(F.count(F.lit(1)).alias("_new")))
+    in_order = Window.partitionBy("part", "a", "b").orderBy("run")
     # A pair's count holds until the run before its next change.
     steady = pairs.select("a", "b", "run", F.sum("_new").over(in_order).alias("both"),
                           (F.lead("run", 1, n_runs).over(in_order) - 1).alias("until"))
     rules = steady.select("run", "until", "both", F.explode(F.array(
         F.struct(F.col("a").alias("p"), F.col("b").alias("c")),
         F.struct(F.col("b").alias("p"), F.col("a").alias("c")))).alias("_r")).select("_r.*", "run", "until", "both")
-    premise = products.select(F.col("_code").alias("p"), F.col("ProductID").alias("if_bought"), "buyers", F.col("seeds_from").alias("_ps"))
-    conclusion = products.select(F.col("_code").alias("c"), F.col("ProductID").alias("then_also"), F.col("seeds_from").alias("_cs"))
+    premise = product_table(products, F.col("_code").alias("p"), F.col("ProductID").alias("if_bought"), "buyers", F.col("seeds_from").alias("_ps"))
+    conclusion = product_table(products, F.col("_code").alias("c"), F.col("ProductID").alias("then_also"), F.col("seeds_from").alias("_cs"))
     start = F.greatest("run", F.least("_ps", "_cs"))
     buyers = lambda run: F.get("buyers", run)
     # While a pair's count is steady its confidence only falls, so rules below the bound at the start are out.

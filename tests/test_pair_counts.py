@@ -9,7 +9,7 @@ import pytest
 from cobuy.operators import baskets as B
 from cobuy.operators import itemsets as I
 from cobuy.operators.similar import basket_neighbours, product_neighbours
-from cobuy.plans import evaluation, jobs
+from cobuy.plans import evaluation, history, jobs
 from test_plans import plan_text
 
 
@@ -20,6 +20,11 @@ def test_no_shuffle_by_pair(spark, golden_dir, job):
     assert moved_by and not [keys for keys in moved_by if re.search(r"\b(a|b|if_bought|premise_item|_a|_b)#", keys)]
 
 
+def test_history_moves_no_pairs_before_rules_are_kept(spark, golden_dir):
+    moved_by = re.findall(r"Arguments: hashpartitioning\((.*)\), ", plan_text(history.rule_history(spark, golden_dir)))
+    assert moved_by and not [keys for keys in moved_by if re.search(r"\b(a|b)#", keys)]
+
+
 def test_neighbours_from_baskets_equal_those_from_pairs(spark):
     rows = [(c, p, 1 + c % 2) for c in range(40) for i, p in enumerate("ABCDEFG") if (c * (i + 2)) % 5 < 3]
     items = B.basket_items(spark.createDataFrame(rows, "CustomerID long, ProductID string, Quantity long"))
