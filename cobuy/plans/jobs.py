@@ -378,15 +378,17 @@ def _one_row(parts: list[tuple[str, DataFrame]]) -> DataFrame:
 
 def run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """n_customers, n_purchases, n_seeds, n_itemsets, n_candidates, n_rules in one row."""
-    m = mine(read_sources(spark, source_dir), keep_pairs=True)
-    return _one_row([
+    m = mine(read_sources(spark, source_dir))
+    one_row = _one_row([
         ("n_customers", m.items.select("CustomerID").distinct()),
         ("n_purchases", m.purchases),
         ("n_seeds", m.stats.where(F.col("is_seed") == 1)),
-        ("n_itemsets", m.itemsets),
-        ("n_candidates", m.scored),
-        ("n_rules", m.kept),
     ])
+    # Each pair gives two rules; all three counts come from one pass over the pairs.
+    kept = sum(ratio_above(F.col("buyers"), F.col(f"{side}_buyers"), DEFAULTS.min_confidence).cast("int") for side in ("a", "b"))
+    pairs = m.pairs.agg(F.count(F.lit(1)).alias("n_itemsets"), (2 * F.count(F.lit(1))).alias("n_candidates"),
+                        F.coalesce(F.sum(kept), F.lit(0)).alias("n_rules"))
+    return one_row.crossJoin(pairs)
 
 
 CONFIDENCE_THRESHOLDS = ("0.1", "0.2", "0.3", "0.4", "0.5", "0.6", "0.7", "0.8", "0.9")
