@@ -11,25 +11,19 @@ from cobuy.functions.chance import log10_chance
 from cobuy.session import materialise
 
 
-def significant_pairs(pairs: DataFrame, products: DataFrame, n_baskets: int, max_false_share: float = 0.05,
-                      item: str = "ProductID") -> DataFrame:
-    """a, b, buyers and log10_p of the pairs that are not due to chance.
+def significant_counts(pairs: DataFrame, n_products: int, n_baskets: int, max_false_share: float = 0.05) -> DataFrame:
+    """buyers, low, high and log10_p of the pairs that are not due to chance.
 
-    ``pairs`` holds every pair found together in a basket, ``products`` the buyers of each product.  Among
-    the pairs returned, a share of at most ``max_false_share`` is expected to be due to chance (Benjamini and
-    Hochberg, 1995); pairs never found together count as tested too.  Chances depend on three counts
-    alone, so each combination of counts is computed once.
+    ``pairs`` holds every pair found together in a basket with the buyers of both, of ``a`` and of ``b``.  Among
+    the pairs accepted, a share of at most ``max_false_share`` is expected to be due to chance (Benjamini and
+    Hochberg, 1995); pairs never found together count as tested too.  Chances depend on three counts alone, the
+    buyers of both and the ``low`` and ``high`` number of buyers of the two products, so each
+    combination of counts is computed once and stands for all its pairs.
     """
-    buyers = products.select(item, "buyers")
-    counted = materialise(
-        pairs.select("a", "b", "buyers")
-        .join(buyers.select(F.col(item).alias("a"), F.col("buyers").alias("_x")), "a")
-        .join(buyers.select(F.col(item).alias("b"), F.col("buyers").alias("_y")), "b")
-        .select("a", "b", "buyers", F.least("_x", "_y").alias("_low"), F.greatest("_x", "_y").alias("_high")))
-    key = ["buyers", "_low", "_high"]
-    chances = materialise(counted.groupBy(*key).agg(F.count(F.lit(1)).alias("_pairs"))
-                          .withColumn("log10_p", log10_chance(F.col("buyers"), F.col("_low"), F.col("_high"), n_baskets)))
-    n_products = products.count()
+    chances = materialise(
+        pairs.groupBy("buyers", F.least("a_buyers", "b_buyers").alias("low"), F.greatest("a_buyers", "b_buyers").alias("high"))
+        .agg(F.count(F.lit(1)).alias("_pairs"))
+        .withColumn("log10_p", log10_chance(F.col("buyers"), F.col("low"), F.col("high"), n_baskets)))
     tested = n_products * (n_products - 1) // 2
     # With r pairs accepted, chances up to r / tested of the allowed share pass; lower r until it agrees with itself.
     limit, accepted = 0.0, tested
@@ -39,5 +33,17 @@ def significant_pairs(pairs: DataFrame, products: DataFrame, n_baskets: int, max
         if passed == accepted:
             break
         accepted = passed
-    found = chances.where((F.col("log10_p") <= limit) & F.lit(accepted > 0))
-    return counted.join(found.drop("_pairs"), key).select("a", "b", "buyers", "log10_p")
+    return chances.where((F.col("log10_p") <= limit) & F.lit(accepted > 0)).drop("_pairs")
+
+
+def significant_pairs(pairs: DataFrame, products: DataFrame, n_baskets: int, max_false_share: float = 0.05,
+                      item: str = "ProductID") -> DataFrame:
+    """a, b, buyers and log10_p of the pairs that ``significant_counts`` accepts.
+
+    ``pairs`` holds a, b and buyers of every pair found together, ``products`` the buyers of each product.
+    """
+    side = lambda name: products.select(F.col(item).alias(name), F.col("buyers").alias(f"{name}_buyers"))
+    counted = pairs.select("a", "b", "buyers").join(side("a"), "a").join(side("b"), "b")
+    found = significant_counts(counted, products.count(), n_baskets, max_false_share)
+    return (counted.withColumn("low", F.least("a_buyers", "b_buyers")).withColumn("high", F.greatest("a_buyers", "b_buyers"))
+            .join(found, ["buyers", "low", "high"]).select("a", "b", "buyers", "log10_p"))

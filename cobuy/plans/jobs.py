@@ -30,7 +30,7 @@ from cobuy.operators.growth import kept_from_counts
 from cobuy.operators.ranking import top_n
 from cobuy.operators.returns import without_returns
 from cobuy.operators.sequences import later_purchases
-from cobuy.operators.significance import significant_pairs
+from cobuy.operators.significance import significant_counts
 from cobuy.params import RuleParams
 from cobuy.plans.mining import best_rules, mine, mine_purchases, published_rules, ranked_rules
 from cobuy.session import materialise
@@ -510,10 +510,14 @@ def significant_rules(spark: SparkSession, source_dir: str, max_false_share: flo
 
     All pairs of products count as tested, not only those with a seed, so every pair is mined.
     """
-    m = mine(read_sources(spark, source_dir), RuleParams(min_support=0), keep_pairs=True)
-    kept = kept_from_counts(m.stats.drop("is_seed"), m.pairs, DEFAULTS)[1].select(
-        F.col("premise")[0].alias("if_bought"), F.col("conclusion").alias("then_also"), "confidence")
+    m = mine(read_sources(spark, source_dir), RuleParams(min_support=0))
     n_baskets = m.items.select("CustomerID").distinct().count()
-    found = significant_pairs(m.pairs, m.stats, n_baskets, max_false_share)
-    return (kept.withColumn("a", F.least("if_bought", "then_also")).withColumn("b", F.greatest("if_bought", "then_also"))
-            .join(found, ["a", "b"]).select("if_bought", "then_also", "confidence", "buyers", "log10_p"))
+    found = significant_counts(m.pairs, m.stats.count(), n_baskets, max_false_share)
+    kept = kept_from_counts(m.stats.drop("is_seed"), m.pairs, DEFAULTS)[1]
+    conclusion = I.product_table(m.stats, F.col("ProductID").alias("conclusion"), F.col("buyers").alias("_c"))
+    premise_buyers = F.col("correct") + F.col("incorrect")
+    return (kept.join(conclusion, "conclusion")
+            .select(F.col("premise")[0].alias("if_bought"), F.col("conclusion").alias("then_also"), "confidence",
+                    F.col("correct").alias("buyers"), F.least(premise_buyers, "_c").alias("low"),
+                    F.greatest(premise_buyers, "_c").alias("high"))
+            .join(found, ["buyers", "low", "high"]).select("if_bought", "then_also", "confidence", "buyers", "log10_p"))
