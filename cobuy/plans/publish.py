@@ -14,7 +14,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cobuy.functions.fractions import ratio, ratio_above
 from cobuy.functions.text import parse_published_time, utc_text
+from cobuy.operators import prepare as P
+from cobuy.operators.itemsets import dealt_pairs, product_codes, product_table
 from cobuy.params import RuleParams
 from cobuy.plans import jobs
 from cobuy.plans.mining import mine, published_rules
@@ -206,19 +209,30 @@ def rule_drift(spark: SparkSession, source_dir: str, cutoff: datetime = PREVIOUS
     confidences are given wherever they exist, also for the run that did not
     keep the rule, so a rule that fell just below the threshold shows by how much.
     """
-    src = read_sources(spark, source_dir)
-    lines = src.sale_details.where(F.col("created_at") <= F.lit(cutoff))
-
-    def scored(sources, confidence: str, kept: str) -> DataFrame:
-        mined = mine(sources)
-        flags = jobs.rule_texts(mined.kept).select("if_bought", "then_also", F.lit(True).alias(kept))
-        return (jobs.rule_texts(mined.scored).select("if_bought", "then_also", F.col("confidence").alias(confidence))
-                .join(flags, ["if_bought", "then_also"], "left"))
-
-    both = scored(src, "confidence", "_now").join(
-        scored(src.with_details(lines), "previous_confidence", "_before"), ["if_bought", "then_also"], "full_outer")
-    status = (F.when(F.col("_before").isNull(), F.lit("new"))
-              .when(F.col("_now").isNull(), F.lit("gone")).otherwise(F.lit("both")))
-    return both.where("_now or _before").select(
-        "if_bought", "then_also", "confidence", "previous_confidence",
-        (F.col("confidence") - F.col("previous_confidence")).alias("change"), status.alias("status"))
+    early = F.coalesce(F.col("created_at") <= F.lit(cutoff), F.lit(False))
+    lines = P.purchase_lines(read_sources(spark, source_dir), line_columns=("created_at",))
+    items = materialise(lines.groupBy("CustomerID", "ProductID").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(early).alias("early_lines")).withColumn("early", F.col("early_lines") > 0))
+    params = RuleParams()
+    # The earlier run saw a part of the lines, so its seeds, baskets and pairs are among those of this run.
+    stats = product_codes(items.groupBy("ProductID").agg(
+        F.count(F.lit(1)).alias("buyers"), F.count_if("early").alias("early_buyers"),
+        (F.sum("lines") > params.min_support).cast("int").alias("is_seed"),
+        (F.sum("early_lines") > params.min_support).alias("early_seed")))
+    pairs = (dealt_pairs(items, stats, item_columns=("early",)).groupBy("part", "a", "b")
+             .agg(F.count(F.lit(1)).alias("both"), F.count_if(F.col("a_early") & F.col("b_early")).alias("early_both")))
+    rules = pairs.select("both", "early_both", F.explode(F.array(
+        F.struct(F.col("a").alias("p"), F.col("b").alias("c")),
+        F.struct(F.col("b").alias("p"), F.col("a").alias("c")))).alias("_r")).select("_r.*", "both", "early_both")
+    premise = product_table(stats, F.col("_code").alias("p"), F.col("ProductID").alias("if_bought"), "buyers", "early_buyers",
+                            F.col("early_seed").alias("_ps"))
+    conclusion = product_table(stats, F.col("_code").alias("c"), F.col("ProductID").alias("then_also"), F.col("early_seed").alias("_cs"))
+    existed = (F.col("early_both") > 0) & (F.col("_ps") | F.col("_cs"))
+    now = ratio_above(F.col("both"), F.col("buyers"), params.min_confidence)
+    before = existed & ratio_above(F.col("early_both"), F.col("early_buyers"), params.min_confidence)
+    return (rules.join(premise, "p").join(conclusion, "c").where(now | before)
+            .withColumn("status", F.when(~before, "new").when(~now, "gone").otherwise("both"))
+            .withColumn("confidence", ratio(F.col("both"), F.col("buyers")))
+            .withColumn("previous_confidence", F.when(existed, ratio(F.col("early_both"), F.col("early_buyers"))))
+            .select("if_bought", "then_also", "confidence", "previous_confidence",
+                    (F.col("confidence") - F.col("previous_confidence")).alias("change"), "status"))

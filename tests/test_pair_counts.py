@@ -9,12 +9,13 @@ import pytest
 from cobuy.operators import baskets as B
 from cobuy.operators import itemsets as I
 from cobuy.operators.similar import basket_neighbours, product_neighbours
-from cobuy.plans import evaluation, history, jobs
+from cobuy.plans import evaluation, history, jobs, publish
 from test_plans import plan_text
 
 
 @pytest.mark.parametrize("job", [
-    jobs.kept_rules, jobs.unseeded_pair_rules, jobs.approx_rule_confidence_sketch, jobs.run_summary, evaluation.crossfold_confidence], ids=lambda job: job.__name__)
+    jobs.kept_rules, jobs.unseeded_pair_rules, jobs.approx_rule_confidence_sketch, jobs.run_summary,
+    evaluation.crossfold_confidence, publish.rule_drift], ids=lambda job: job.__name__)
 def test_no_shuffle_by_pair(spark, golden_dir, job):
     moved_by = re.findall(r"Arguments: hashpartitioning\((.*)\), ", plan_text(job(spark, golden_dir)))
     assert moved_by and not [keys for keys in moved_by if re.search(r"\b(a|b|if_bought|premise_item|_a|_b)#", keys)]
