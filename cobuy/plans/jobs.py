@@ -479,7 +479,7 @@ def approx_top_pairs(spark: SparkSession, source_dir: str, n: int = 20, buyers_p
 
     A sample of each product's buyers ranks the pairs; the best
     ``n * candidates_per_result`` are rescored over all baskets with
-    theta-sketch intersections.
+    theta-sketch intersections.  Only products of these pairs get a sketch.
     """
     purchases_df = P.purchases(read_sources(spark, source_dir))
     items = materialise(B.basket_items(purchases_df))
@@ -487,8 +487,10 @@ def approx_top_pairs(spark: SparkSession, source_dir: str, n: int = 20, buyers_p
     pairs = A.sampled_confidences(items, stats, buyers_per_premise, both_ways=False).select(
         F.least("premise_item", "conclusion").alias("a"), F.greatest("premise_item", "conclusion").alias("b"),
         F.col("buyers_estimate").alias("_sampled"))
-    candidates = top_n(pairs, n * candidates_per_result, (F.desc("_sampled"), F.asc("a"), F.asc("b")))
-    scored = A.sketch_pair_buyers(candidates.select("a", "b"), A.product_buyer_sketches(purchases_df))
+    candidates = materialise(top_n(pairs, n * candidates_per_result, (F.desc("_sampled"), F.asc("a"), F.asc("b"))).select("a", "b"))
+    named = candidates.select(F.explode(F.array("a", "b")).alias("ProductID")).distinct()
+    buyers = items.join(F.broadcast(named), "ProductID", "left_semi")
+    scored = A.sketch_pair_buyers(candidates, A.product_buyer_sketches(buyers))
     return top_n(scored, n, (F.desc("buyers_estimate"), F.asc("a"), F.asc("b"))).select(
         "rank", "a", "b", "buyers_estimate")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from cobuy.operators import approx
 from cobuy.plans import jobs
 from compare import duckdb_rows
 from cobuy.plans.duckdb_sql import BY_QUERY
@@ -73,3 +74,16 @@ def test_confidences_from_sampled_buyers(spark, data_root):
             assert abs(found[rule] - confidence) < 1e-12
         elif rule in found:
             assert abs(found[rule] - confidence) < 6 * (0.25 / sampled) ** 0.5
+
+
+def test_top_pairs_sketch_only_the_products_of_the_best_pairs(spark, golden_dir, monkeypatch):
+    sketched = []
+    build = approx.product_buyer_sketches
+
+    def record(purchases, *args, **kwargs):
+        sketched.append(purchases.select("ProductID").distinct().count())
+        return build(purchases, *args, **kwargs)
+
+    monkeypatch.setattr(approx, "product_buyer_sketches", record)
+    assert jobs.approx_top_pairs(spark, golden_dir, n=1, candidates_per_result=1).count() == 1
+    assert sketched == [2]
