@@ -19,7 +19,8 @@ from cobuy.session import materialise
 
 def number_rows(df: DataFrame, order: tuple[Column, ...], id_col: str = "id") -> DataFrame:
     """``df`` with ``id_col`` = 1, 2, 3 ... in ``order`` (which must be a total order)."""
-    ordered = materialise(df.repartitionByRange(*order).sortWithinPartitions(*order))
+    # Partitioning by range reads its input twice, first to find the ranges, so the rows are computed and written before.
+    ordered = materialise(materialise(df).repartitionByRange(*order).sortWithinPartitions(*order))
     positioned = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id())
     counts = positioned.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

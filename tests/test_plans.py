@@ -5,8 +5,11 @@ from __future__ import annotations
 import io
 from contextlib import redirect_stdout
 
+from pyspark.sql import functions as F
+
 from cobuy.plans.mining import mine
 from cobuy.operators.prepare import sales_lines
+from cobuy.operators.ranking import number_rows
 from cobuy.sources.tables import read_sources
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
@@ -34,3 +37,17 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     assert detail_scan, text
     assert "unit_price" not in detail_scan[0] and "created_at" not in detail_scan[0]
     assert "PushedFilters: [IsNotNull(sales_master_id), IsNotNull(inventory_id)]" in text
+
+
+def test_ranking_computes_its_rows_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def note(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(0, 1000, 1, 4).mapInPandas(note, "id long")
+    ranked = number_rows(rows, (F.desc("id"),), "place")
+    assert ranked.where("id + place = 1000").count() == 1000
+    assert computed.value == 1000
