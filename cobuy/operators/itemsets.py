@@ -160,10 +160,10 @@ def dealt_pairs(items: DataFrame, codes: DataFrame, key: str = "CustomerID", ite
     ``basket_columns`` and each of ``item_columns`` as ``a_<name>`` and ``b_<name>``.  All rows of a pair are in one
     partition, with the others of their ``part``: grouping by part, a and b moves nothing.
 
-    ``owner`` names another column of 1 and 0 that says which rows may be the a of a pair.  With ``both_ways``
+    ``owner`` names another column of 1 and 0, of ``items`` or ``codes``, that says which rows may be the a of a pair.  With ``both_ways``
     they are paired with all other products of the basket, not only with larger codes.
     """
-    coded = items.join(product_table(codes, item, "_code", "is_seed"), item).select(
+    coded = items.join(product_table(codes, item, "_code", *({owner} & set(codes.columns))), item).select(
         key, "_code", F.col(owner).alias("_owner"), *basket_columns, *item_columns)
     n, s = F.col("_n").cast("double"), F.col("_s").cast("double")
     total = (coded.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.sum("_owner").alias("_s"))

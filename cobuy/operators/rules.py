@@ -49,8 +49,13 @@ def rule_counts_from_pairs(pairs: DataFrame) -> DataFrame:
     """Counts of both rules of every pair; ``pairs`` carries the buyers of its two products (``a_buyers`` ...)."""
     rule = lambda p, c: F.struct(F.col(p).alias("p"), F.col(c).alias("conclusion"), F.col(f"{p}_buyers").alias("n"),
                                  F.col(f"{p}_holdout_buyers").alias("hn"))
-    both = pairs.select("buyers", "holdout_buyers", F.explode(F.array(rule("a", "b"), rule("b", "a"))).alias("_r"))
-    return both.select(
+    return rule_counts_from_products(
+        pairs.select("buyers", "holdout_buyers", F.explode(F.array(rule("a", "b"), rule("b", "a"))).alias("_r")))
+
+
+def rule_counts_from_products(rules: DataFrame) -> DataFrame:
+    """Counts of one-product rules: common ``buyers``, and ``_r`` with premise, conclusion and the premise's buyers."""
+    return rules.select(
         F.array("_r.p").alias("premise"), "_r.conclusion",
         F.col("buyers").alias("correct"),
         (F.col("_r.n") - F.col("buyers")).alias("incorrect"),

@@ -23,6 +23,8 @@ class RuleParams:
     * ``pairs_per_task``: target number of pairs one task emits for one
       basket; larger baskets are split over several tasks.  None adapts it
       to the run (total pairs over twice the cores, at least 100,000).
+    * ``large_basket``: baskets of at least this many products are compared
+      product by product, not pair by pair, where only kept rules are needed.
     """
 
     lookup_key: str = "category_code"
@@ -33,6 +35,7 @@ class RuleParams:
     holdout_excluded: tuple[int, int] = (0, 199)
     seed_top_n: int | None = None
     pairs_per_task: int | None = None
+    large_basket: int = 1_000
 
     def __post_init__(self):
         object.__setattr__(self, "min_confidence", Decimal(str(self.min_confidence)))

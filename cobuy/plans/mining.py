@@ -5,12 +5,14 @@
 kept rules.  Each stage is exposed so reports can reuse it.  Pairs (the
 default, ``max_len=2``) take a dedicated path that counts every pair of a
 basket once; longer itemsets use the general level-by-level extension.
+Kept pair rules need no count of all pairs (see ``cobuy.operators.confident``).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from cobuy.operators import baskets as B
 from cobuy.operators import itemsets as I
 from cobuy.operators import prepare as P
 from cobuy.operators import rules as R
+from cobuy.operators.confident import confident_rule_counts, large_baskets
 from cobuy.operators.ranking import number_rows, top_n
 from cobuy.params import RuleParams
 from cobuy.session import materialise
@@ -32,15 +35,56 @@ PUBLISHED_COLUMNS = ("id", "if_bought", "then_also", "created_at", "updated_at")
 
 @dataclass(frozen=True)
 class Mined:
-    """Lazy stages of one mining run."""
+    """Lazy stages of one mining run; each is planned when it is first used."""
 
     purchases: DataFrame
     items: DataFrame
     stats: DataFrame
-    itemsets: DataFrame
-    scored: DataFrame
-    kept: DataFrame
-    pairs: DataFrame | None = None
+    params: RuleParams
+    key: str = "CustomerID"
+    item: str = "ProductID"
+    keep_pairs: bool = False
+
+    @cached_property
+    def pairs(self) -> DataFrame | None:
+        """The mined pairs; None when longer itemsets are mined."""
+        if self.params.max_len > 2:
+            return None
+        pairs = I.pair_itemsets(self.items, self.stats, self.params.min_support, self.key, self.item, self.params.pairs_per_task)
+        return materialise(pairs) if self.keep_pairs else pairs
+
+    @cached_property
+    def _counted(self) -> tuple[DataFrame, DataFrame]:
+        params, where = self.params, (self.items, self.stats, self.key, self.item)
+        if self.pairs is not None:
+            return I.pairs_as_itemsets(self.pairs), R.rule_counts_from_pairs(self.pairs)
+        if params.max_len == 3 and params.min_support <= 1:
+            itemsets, pair_buyers, triples = I.dense_itemsets_to_3(*where, params.pairs_per_task)
+            two = R.rule_counts(itemsets.where(F.col("k") == 2), *where)
+            return itemsets, two.unionByName(R.dense_triple_rule_counts(triples, pair_buyers))
+        itemsets = I.frequent_itemsets(self.items, self.stats, params.min_support, params.max_len, self.key, self.item,
+                                       params.pairs_per_task)
+        return itemsets, R.rule_counts(itemsets, *where)
+
+    @property
+    def itemsets(self) -> DataFrame:
+        return self._counted[0]
+
+    @cached_property
+    def scored(self) -> DataFrame:
+        """Every candidate rule with its counts and confidences."""
+        return R.with_confidence(self._counted[1])
+
+    @cached_property
+    def kept(self) -> DataFrame:
+        """The rules above the minimum confidence."""
+        params, scored = self.params, None
+        if params.max_len == 2 and not self.keep_pairs:
+            large = large_baskets(self.items, params.large_basket, self.key)
+            if not large.isEmpty():
+                scored = R.with_confidence(confident_rule_counts(
+                    self.items, self.stats, large, params.min_confidence, params.min_support, self.key, self.item, params.pairs_per_task))
+        return R.kept_rules(self.scored if scored is None else scored, params.min_confidence)
 
 
 def mine_purchases(purchases: DataFrame, params: RuleParams = RuleParams(), key: str = "CustomerID",
@@ -51,24 +95,7 @@ def mine_purchases(purchases: DataFrame, params: RuleParams = RuleParams(), key:
     """
     items = materialise(B.basket_items(purchases, key, item, params.holdout_excluded if holdout else None))
     stats = I.product_codes(I.flag_seeds(B.product_stats(items, item), params.min_support, params.seed_top_n, item), item)
-    if params.max_len == 2:
-        pairs = I.pair_itemsets(items, stats, params.min_support, key, item, params.pairs_per_task)
-        pairs = materialise(pairs) if keep_pairs else pairs
-        itemsets = I.pairs_as_itemsets(pairs)
-        counts = R.rule_counts_from_pairs(pairs)
-    elif params.max_len == 3 and params.min_support <= 1:
-        pairs = None
-        itemsets, pair_buyers, triples = I.dense_itemsets_to_3(items, stats, key, item, params.pairs_per_task)
-        two = R.rule_counts(itemsets.where(F.col("k") == 2), items, stats, key, item)
-        counts = two.unionByName(R.dense_triple_rule_counts(triples, pair_buyers))
-    else:
-        pairs = None
-        itemsets = I.frequent_itemsets(items, stats, params.min_support, params.max_len, key, item,
-                                       params.pairs_per_task)
-        counts = R.rule_counts(itemsets, items, stats, key, item)
-    scored = R.with_confidence(counts)
-    kept = R.kept_rules(scored, params.min_confidence)
-    return Mined(purchases, items, stats, itemsets, scored, kept, pairs)
+    return Mined(purchases, items, stats, params, key, item, keep_pairs)
 
 
 def mine(src: Sources, params: RuleParams = RuleParams(), product_column: str = "item_id",

@@ -8,8 +8,11 @@ import pytest
 
 from cobuy.operators import baskets as B
 from cobuy.operators import itemsets as I
+from cobuy.operators.confident import confident_rule_counts, large_baskets
 from cobuy.operators.similar import basket_neighbours, product_neighbours
+from cobuy.params import RuleParams
 from cobuy.plans import evaluation, history, jobs, publish
+from cobuy.plans.mining import mine_purchases
 from test_plans import plan_text
 
 
@@ -33,3 +36,13 @@ def test_neighbours_from_baskets_equal_those_from_pairs(spark):
     found = basket_neighbours(items, stats, 3).collect()
     assert sorted(found) == sorted(product_neighbours(I.pair_itemsets(items, stats), stats, 3).collect())
     assert len(found) == 21
+
+
+def test_kept_rules_make_no_pairs_of_a_large_basket(spark):
+    """One account holds 300 products that two others hold too; only pairs of small baskets are counted."""
+    rows = [(1, f"P{i}", 1) for i in range(300)] + [(2 + i // 3 + 100 * copy, f"P{i}", 1) for copy in (1, 2) for i in range(300)]
+    mined = mine_purchases(spark.createDataFrame(rows, "CustomerID long, ProductID string, Quantity long"), RuleParams(large_basket=100))
+    assert mined.kept.where("correct = 3").count() == 600
+    large = large_baskets(mined.items, 100)
+    counts = confident_rule_counts(mined.items, mined.stats, large, "0.4")
+    assert counts.count() == 600 and mined.scored.count() == 300 * 299

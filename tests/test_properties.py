@@ -62,6 +62,15 @@ def test_pairs_match_model(spark, lines, min_support):
     assert_same(m, mine_model(baskets, popularity, min_support))
 
 
+@settings(max_examples=10, deadline=None, derandomize=True, phases=FAST)
+@given(lines=lines_strategy, min_support=st.sampled_from([1, 2]), top_n=st.sampled_from([1, None]))
+def test_large_baskets_give_the_same_rules(spark, lines, min_support, top_n):
+    df = purchases_df(spark, lines + [(customer, p, 1) for customer in (170, 999) for p in PRODUCTS])
+    rules = lambda size: sorted(map(str, mine_purchases(df, RuleParams(
+        min_support=min_support, seed_top_n=top_n, large_basket=size)).kept.collect()))
+    assert rules(3) == rules(1000)
+
+
 @settings(max_examples=8, deadline=None, derandomize=True, phases=FAST)
 @given(lines=lines_strategy, top_n=st.sampled_from([1, 2, None]))
 def test_triples_match_model(spark, lines, top_n):
