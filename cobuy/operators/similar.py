@@ -74,13 +74,22 @@ def similar_suggestions(items: DataFrame, neighbours: DataFrame, stats: DataFram
     share of the buyers of the most bought product, so products without a similar one in the basket are
     ranked by their buyers.  A basket gets fewer than ``n`` products only if it lacks fewer.
     """
-    near = (items.select(key, F.col(item).alias("_held"))
-            .join(neighbours.select(F.col(item).alias("_held"), F.col("neighbour").alias(item), "similarity"), "_held")
-            .groupBy(key, item).agg(F.sum((F.col("similarity") * UNIT).cast("bigint")).alias("_near"))
-            .join(items.select(key, item), [key, item], "left_anti"))
-    popular = most_bought_missing(items, stats, n, key, item).select(key, item, F.lit(0).cast("bigint").alias("_near"))
+    # Candidates outnumber basket items by the neighbours of each product, so they are made, summed and ranked where
+    # the rows of their basket are; only the best of each basket move on.  Numbers stand for products until then.
     most = stats.agg(F.max("buyers")).first()[0] or 1
-    share = stats.select(item, (F.col("buyers") * F.lit(popularity_weight / most)).alias("_share"))
-    scored = (near.unionByName(popular).groupBy(key, item).agg(F.max("_near").alias("_near")).join(share, item)
-              .select(key, item, (F.col("_near") / UNIT + F.col("_share")).alias("score")))
-    return top_n_per_group(scored, key, n, (F.desc("score"), F.asc(item))).select(key, "rank", item, "score")
+    products = materialise(stats.select(item, (F.col("buyers") * F.lit(popularity_weight / most)).alias("_share"),
+                                        F.monotonically_increasing_id().alias("_id")))
+    near = (neighbours.join(product_table(products, F.col(item).alias("neighbour"), "_id"), "neighbour")
+            .groupBy(item).agg(F.collect_list(F.struct("_id", (F.col("similarity") * UNIT).cast("bigint").alias("_near"))).alias("_close")))
+    close = materialise(products.select(item, "_id").join(near, item, "left").select(item, F.concat(
+        F.array(F.struct("_id", F.lit(None).cast("bigint").alias("_near"))), F.coalesce("_close", F.array())).alias("_close")))
+    found = (items.select(key, item).repartition(key).join(product_table(close, item, "_close"), item)
+             .select(key, F.inline("_close")).groupBy(key, "_id")
+             .agg(F.sum("_near").alias("_near"), F.count_if(F.col("_near").isNull()).alias("_held")).where("_held = 0"))
+    score = (F.col("_near") / UNIT + F.col("_share")).alias("score")
+    order = (F.desc("score"), F.asc(item))
+    best = top_n_per_group(found.join(product_table(products, "_id", item, "_share"), "_id").select(key, item, score), key, n, order)
+    popular = (most_bought_missing(items, stats, n, key, item).join(product_table(products, item, "_share"), item)
+               .select(key, item, (F.lit(0) / UNIT + F.col("_share")).alias("score")))
+    scored = best.drop("rank").unionByName(popular).groupBy(key, item).agg(F.max("score").alias("score"))
+    return top_n_per_group(scored, key, n, order).select(key, "rank", item, "score")

@@ -5,11 +5,12 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cobuy.operators import baskets as B
 from cobuy.operators import itemsets as I
 from cobuy.operators.confident import confident_rule_counts, large_baskets
-from cobuy.operators.similar import basket_neighbours, product_neighbours
+from cobuy.operators.similar import basket_neighbours, product_neighbours, similar_suggestions
 from cobuy.params import RuleParams
 from cobuy.plans import evaluation, history, jobs, publish
 from cobuy.plans.mining import mine_purchases
@@ -46,3 +47,12 @@ def test_kept_rules_make_no_pairs_of_a_large_basket(spark):
     large = large_baskets(mined.items, 100)
     counts = confident_rule_counts(mined.items, mined.stats, large, "0.4")
     assert counts.count() == 600 and mined.scored.count() == 300 * 299
+
+
+def test_suggestions_move_only_the_best_of_each_basket(spark):
+    rows = [(c, p) for c in range(20) for i, p in enumerate("ABCDEFG") if (c * (i + 2)) % 5 < 3]
+    items = spark.createDataFrame(rows, "CustomerID long, ProductID string")
+    stats = items.groupBy("ProductID").agg(F.count("*").alias("buyers"))
+    near = spark.createDataFrame([("A", "B", 0.5), ("B", "C", 0.5)], "ProductID string, neighbour string, similarity double")
+    moved_by = re.findall(r"Arguments: hashpartitioning\((.*)\), ", plan_text(similar_suggestions(items, near, stats, 2)))
+    assert len([keys for keys in moved_by if re.search(r"CustomerID#\d+L?, (ProductID|_id)#", keys)]) == 1
